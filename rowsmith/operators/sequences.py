@@ -50,7 +50,7 @@ def _sort_struct(keys: Sequence[str], order_cols: Sequence[str]) -> Column:
 
 
 def _boundaries(rows: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                value: str, with_runs: bool) -> DataFrame:
+                value: str, with_runs: bool, floating: bool = False) -> DataFrame:
     """One row per non-empty chunk: its first and last row (series and value),
     the previous chunk's last row, and for runs the run offsets."""
     sk = _sort_struct(keys, order_cols)
@@ -71,6 +71,8 @@ def _boundaries(rows: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     if with_runs:
         cont_run = (F.col("_cs") & F.col("_f.v").isNotNull() & F.col("_pv").isNotNull()
                     & (F.col("_f.v") == F.col("_pv")))
+        if floating:
+            cont_run = cont_run & ~F.isnan("_f.v") & ~F.isnan("_pv")
         t = t.withColumn("_cr", cont_run)
         single = _same(F.col("_f.k"), F.col("_l.k"))
         contrib = (F.col("_l.i") + 1) - F.when(single & F.col("_cr"), 1).otherwise(0)
@@ -111,12 +113,13 @@ def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     prev = F.lag(v).over(w)
     first = F.lag(F.lit(1)).over(w).isNull()
     breaks = first | v.isNull() | prev.isNull() | (v != prev)
-    if dict(df.dtypes)[value] in ("double", "float"):
+    floating = dict(df.dtypes)[value] in ("double", "float")
+    if floating:
         breaks = breaks | F.isnan(v) | F.isnan(prev)
     rows = rows.withColumn("_start", breaks.cast("int"))
     rows = rows.withColumn("_lidx", F.sum("_start").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
-    fix = _boundaries(rows, keys, order, value, with_runs=True)
+    fix = _boundaries(rows, keys, order, value, with_runs=True, floating=floating)
     joined = rows.join(F.broadcast(fix), [*keys, "_chunk"], "left")
     run = (F.coalesce(F.col("_boff"), F.lit(0)) + F.col("_lidx")
            - F.when(F.col("_bcr"), 1).otherwise(0))
