@@ -69,22 +69,14 @@ def top_dense_ranks(df: DataFrame, measure: str, ranks: int,
                     partition_by: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``measure`` is among the ``ranks`` largest distinct values.
 
-    Ties are all kept, so more than ``ranks`` rows are usual. The threshold is
-    found from the distinct measure values only (a small aggregate), then
-    applied with a join on the partition keys, so the rows themselves are
-    never ranked inside one task.
+    Ties are all kept, so more than ``ranks`` rows are usual. Written as a
+    dense-rank window filtered by rank, which Spark plans with a partial
+    ``WindowGroupLimit`` before the shuffle: each task keeps only its rows in
+    the top ranks, so the final window sees little more than the result.
     """
-    parts = list(partition_by)
-    values = df.select(*parts, measure).where(F.col(measure).isNotNull()).distinct()
-    w = Window.partitionBy(*parts).orderBy(F.col(measure).desc())
-    cut = (values.withColumn("_r", F.dense_rank().over(w))
-                 .where(F.col("_r") <= ranks)
-                 .groupBy(*parts).agg(F.min(measure).alias("_cut")))
-    if parts:
-        joined = df.join(cut, parts, "inner")
-    else:
-        joined = df.crossJoin(F.broadcast(cut))
-    return joined.where(F.col(measure) >= F.col("_cut")).drop("_cut")
+    w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc())
+    return (df.withColumn("_r", F.dense_rank().over(w))
+              .where(F.col("_r") <= ranks).drop("_r"))
 
 
 def leaders_per_group(df: DataFrame, group: str | Sequence[str], measure: str,
@@ -92,19 +84,12 @@ def leaders_per_group(df: DataFrame, group: str | Sequence[str], measure: str,
     """Rows ranked first by ``measure`` descending within each group, ties kept.
 
     With ``nulls_first`` a NULL measure ranks above every number (the
-    PostgreSQL ordering of ``DESC``). Expects the input already aggregated to
-    one row per (group, item); the best value per group is found with a
-    partial aggregate and joined back, which avoids sorting whole groups.
+    PostgreSQL ordering of ``DESC``). A rank window filtered to rank 1 is
+    planned with a partial ``WindowGroupLimit``: each task forwards only its
+    own leaders per group, so a large group is cut down before the shuffle.
     """
     keys = _cols(group)
     m = F.col(measure)
-    best = df.groupBy(*keys).agg(
-        F.max(m).alias("_best"),
-        F.count_if(m.isNull()).alias("_nulls"),
-    )
-    joined = df.join(best, keys, "inner")
-    if nulls_first:
-        keep = F.when(F.col("_nulls") > 0, m.isNull()).otherwise(m == F.col("_best"))
-    else:
-        keep = F.when(F.col("_best").isNull(), m.isNull()).otherwise(m == F.col("_best"))
-    return joined.where(keep).drop("_best", "_nulls")
+    order = m.desc_nulls_first() if nulls_first else m.desc_nulls_last()
+    w = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
