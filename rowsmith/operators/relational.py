@@ -93,3 +93,23 @@ def leaders_per_group(df: DataFrame, group: str | Sequence[str], measure: str,
     order = m.desc_nulls_first() if nulls_first else m.desc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def rows_at_max(df: DataFrame, measure: str) -> DataFrame:
+    """Every row whose ``measure`` equals the column maximum (NULLs never match).
+
+    The maximum is a one-row aggregate (partial per task), broadcast into a
+    semi join, so the rows are read twice but never shuffled.
+    """
+    best = df.agg(F.max(measure).alias(measure)).where(F.col(measure).isNotNull())
+    return df.join(F.broadcast(best), measure, "left_semi").select(*df.columns)
+
+
+def aligned_ratio(num: DataFrame, den: DataFrame, keys: Sequence[str], num_col: str,
+                  den_col: str, out: str = "ratio") -> DataFrame:
+    """Divide two keyed series aligned on ``keys``: a key on one side only (or a
+    zero denominator) gives NULL. One full outer join on the keys."""
+    both = num.select(*keys, num_col).join(den.select(*keys, den_col), list(keys), "full")
+    return both.select(*keys, num_col, den_col,
+                       F.try_divide(F.col(num_col).cast("double"),
+                                    F.col(den_col).cast("double")).alias(out))

@@ -21,7 +21,7 @@ from rowsmith.functions.expressions import (
     flag_in_list,
     round_half_even,
 )
-from rowsmith.operators.relational import keep_first, top_k
+from rowsmith.operators.relational import keep_first, rows_at_max, top_k
 from rowsmith.operators.statistics import approx_summary, summary
 from rowsmith.sources.tables import Tables
 
@@ -200,6 +200,18 @@ FROM per
 """
 
 
+def census_rows_at_max_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every census row working the longest week: row_id, hours_per_week, salary."""
+    c = _census(spark, data_dir).select("row_id", "hours_per_week", "salary")
+    return rows_at_max(c, "hours_per_week")
+
+
+ROWS_AT_MAX_HOURS_SQL = """
+SELECT row_id, hours_per_week, salary FROM census
+WHERE hours_per_week = (SELECT max(hours_per_week) FROM census)
+"""
+
+
 def census_longest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest working week, how many work it and their high-earner percentage."""
     c = _census(spark, data_dir).where(F.col("hours_per_week").isNotNull())
@@ -223,11 +235,13 @@ def census_hours_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _census(spark, data_dir).where(
         F.col("native_country").isNotNull() & F.col("salary").isNotNull()
         & F.col("hours_per_week").isNotNull())
-    h = F.col("hours_per_week").cast("double")
-    return (c.groupBy("native_country")
-             .agg(round_half_even(F.avg(F.when(F.col("salary") == LOW, h)), 1).alias("hours_low"),
-                  round_half_even(F.avg(F.when(F.col("salary") == HIGH, h)), 1)
-                  .alias("hours_high")))
+    # the pivot values are declared, so no extra job is run to discover them
+    piv = (c.groupBy("native_country")
+            .pivot("salary", [LOW, HIGH])
+            .agg(F.avg(F.col("hours_per_week").cast("double"))))
+    return piv.select("native_country",
+                      round_half_even(F.col(LOW), 1).alias("hours_low"),
+                      round_half_even(F.col(HIGH), 1).alias("hours_high"))
 
 
 HOURS_PIVOT_SQL = """

@@ -85,11 +85,13 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str,
     cols = batch.columns
     incoming = with_bucket(distinct_by_key(batch, keys), keys, buckets)
     if _committed(spark, path):
-        held = spark.read.parquet(path).select(*keys)
-        incoming = incoming.join(held, keys, "left_anti")
         ensure_checkpoint_dir(spark)
         incoming = incoming.select(*cols, BUCKET).checkpoint(eager=True)
-        _write_buckets(incoming, path, buckets, "append")
+        # only the buckets the batch touches are read back (partition pruning)
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        held = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*keys, BUCKET)
+        fresh = incoming.join(held, [*keys, BUCKET], "left_anti").checkpoint(eager=True)
+        _write_buckets(fresh, path, buckets, "append")
     else:
         _write_buckets(incoming.select(*cols, BUCKET), path, buckets, "overwrite")
 

@@ -168,3 +168,34 @@ def test_all_close_tolerance(spark):
                               "k long, b double")
     r = all_close_report(a, b, ["k"], "a", "b").collect()[0]
     assert (r.compared, r.far, r.unmatched, r.all_close) == (3, 1, 2, False)
+
+
+def test_cells_round_trip(spark):
+    from rowsmith.operators.matrices import cells_to_rows
+
+    rows = rows_df(spark, [[1, None, 3], [4, 5, 6], [7, 7, 7]])
+    cells = rows.select("row_id", F.posexplode("vals").alias("j", "value"))
+    back = sorted((r.row_id, r.vals) for r in cells_to_rows(cells).collect())
+    assert back == [(0, [1, None, 3]), (1, [4, 5, 6]), (2, [7, 7, 7])]
+
+
+def test_rows_at_max_and_aligned_ratio(spark):
+    from rowsmith.operators.relational import aligned_ratio, rows_at_max
+
+    df = spark.createDataFrame([(1, 5), (2, 9), (3, 9), (4, None)], "id long, h long")
+    assert sorted(r.id for r in rows_at_max(df, "h").collect()) == [2, 3]
+    empty = spark.createDataFrame([(1, None)], "id long, h long")
+    assert rows_at_max(empty, "h").count() == 0
+    num = spark.createDataFrame([("a", 1), ("b", 3)], "k string, x long")
+    den = spark.createDataFrame([("a", 4), ("c", 2), ("b", 0)], "k string, y long")
+    got = {r.k: r.ratio for r in aligned_ratio(num, den, ["k"], "x", "y").collect()}
+    assert got == {"a": 0.25, "b": None, "c": None}
+
+
+def test_relabel_unmapped_is_null(spark):
+    from rowsmith.functions.expressions import relabel
+
+    df = spark.createDataFrame([("Married-civ-spouse",), ("Divorced",), (None,)], "m string")
+    got = [r[0] for r in df.select(relabel("m", {"Married-civ-spouse": "married",
+                                                 "Never-married": "single"})).collect()]
+    assert got == ["married", None, None]

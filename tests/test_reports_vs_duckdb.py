@@ -29,6 +29,7 @@ CASES = [
     (census.census_max_age, census.MAX_AGE_SQL),
     (census.census_marital_earnings, census.MARITAL_EARNINGS_SQL),
     (census.census_longest_hours, census.LONGEST_HOURS_SQL),
+    (census.census_rows_at_max_hours, census.ROWS_AT_MAX_HOURS_SQL),
     (census.census_hours_pivot, census.HOURS_PIVOT_SQL),
     (census.census_age_groups, census.AGE_GROUPS_SQL),
     (census.census_head_rows, census.HEAD_ROWS_SQL),
