@@ -1,4 +1,4 @@
-"""Declared schemas for the tables the jobs read with a fixed contract."""
+"""Declared schemas of the tables whose layout the jobs fix instead of inferring."""
 
 from pyspark.sql.types import (
     DecimalType,

@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every report with an equivalent DuckDB statement gives the same rows as DuckDB on the same tables."""
 
 import pytest
 

@@ -29,6 +29,7 @@ def test_census_csv_exact_values(spark, scratch):
 
 def test_census_csv_rejects_bad_integer(spark, scratch):
     header = ",".join(EXTRACT_NAMES)
+    # deliberately corrupted line made up for the test: a non-numeric row id
     path = os.path.join(scratch, "bad.csv")
     with open(path, "w") as fh:
         fh.write(header + "\n" + "x,1,a,1,a,1,a,a,a,a,a,1,1,1,a,a\n")
