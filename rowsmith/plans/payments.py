@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.comparisons import all_close_report, multiset_compare
 from rowsmith.operators.relational import top_k
-from rowsmith.plans.rental_model import MONEY_OUT, MONEY_SUM, current_rentals, unique_payments
+from rowsmith.plans.rental_model import (
+    MONEY_OUT,
+    MONEY_SUM,
+    current_rentals,
+    payments_per_rental,
+    unique_payments,
+)
 from rowsmith.session import new_work_path
 from rowsmith.sources.sinks import insert_new_keys, read_keyed
 from rowsmith.sources.tables import Tables
@@ -47,10 +53,9 @@ def payment_rental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     the rental exists, how many payments name it and their exact sum."""
     t = Tables(spark, data_dir)
     rentals = t.rental.select("rental_id").distinct().withColumn("has_rental", F.lit(True))
-    paid = (unique_payments(t).where(F.col("rental_id").isNotNull())
-            .groupBy("rental_id")
-            .agg(F.count(F.lit(1)).alias("payment_count"),
-                 F.sum(F.col("amount").cast(MONEY_SUM)).cast(MONEY_OUT).alias("paid_amount")))
+    paid = payments_per_rental(t).select(
+        "rental_id", F.col("payments").alias("payment_count"),
+        F.col("amount").cast(MONEY_OUT).alias("paid_amount"))
     both = rentals.join(paid, "rental_id", "full")
     return both.select(
         "rental_id", F.coalesce("has_rental", F.lit(False)).alias("has_rental"),

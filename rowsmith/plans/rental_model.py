@@ -55,6 +55,26 @@ def customer_cities(t: Tables) -> DataFrame:
                 .select("customer_id", "city_name"))
 
 
+def payments_per_rental(t: Tables, extra_keys: Sequence = ()) -> DataFrame:
+    """Payment count and exact sum per rental_id (and ``extra_keys``), each
+    payment_id once; payments without a rental are left out.
+
+    Copies share their rental_id, so one shuffle by rental_id serves both the
+    removal of copies (grouping by rental and payment id) and the per-rental
+    sums, and it leaves the result partitioned like the current rentals it is
+    joined with next.
+    """
+    extra = list(extra_keys)
+    pay = t.payment.where(F.col("rental_id").isNotNull())
+    once = (pay.repartition("rental_id")
+               .groupBy("rental_id", "payment_id", *extra)
+               .agg(F.first("amount").alias("amount")))
+    extra_cols = [c for c in once.columns if c not in ("rental_id", "payment_id", "amount")]
+    return once.groupBy("rental_id", *extra_cols).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.col("amount").cast(MONEY_SUM)).alias("amount"))
+
+
 def payments_by_film(t: Tables, extra_keys: Sequence = ()) -> DataFrame:
     """Payment count and exact sum per film (and ``extra_keys``), payments once
     per payment_id, reaching films through current rentals and inventory.
@@ -63,11 +83,7 @@ def payments_by_film(t: Tables, extra_keys: Sequence = ()) -> DataFrame:
     film, so each join sees an already reduced side. Films must exist.
     ``extra_keys`` are aliased columns over the payment row (e.g. its month).
     """
-    extra = list(extra_keys)
-    pay = unique_payments(t).where(F.col("rental_id").isNotNull())
-    per_rental = pay.groupBy("rental_id", *extra).agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.sum(F.col("amount").cast(MONEY_SUM)).alias("amount"))
+    per_rental = payments_per_rental(t, extra_keys)
     extra_cols = [c for c in per_rental.columns if c not in ("rental_id", "payments", "amount")]
     rentals = current_rentals(t, ["rental_id", "inventory_id"])
     per_copy = (per_rental.join(rentals, "rental_id", "inner")
