@@ -254,6 +254,28 @@ GROUP BY native_country
 """
 
 
+def census_education_hours_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weekly hours per education level for each salary class, 1 place."""
+    c = _census(spark, data_dir).where(
+        F.col("education").isNotNull() & F.col("salary").isNotNull()
+        & F.col("hours_per_week").isNotNull())
+    piv = (c.groupBy("education")
+            .pivot("salary", [LOW, HIGH])
+            .agg(F.avg(F.col("hours_per_week").cast("double"))))
+    return piv.select("education",
+                      round_half_even(F.col(LOW), 1).alias("hours_low"),
+                      round_half_even(F.col(HIGH), 1).alias("hours_high"))
+
+
+EDUCATION_HOURS_PIVOT_SQL = """
+SELECT education,
+       round_even(avg(hours_per_week) FILTER (WHERE salary = '<=50K') * 10, 0) / 10 AS hours_low,
+       round_even(avg(hours_per_week) FILTER (WHERE salary = '>50K') * 10, 0) / 10 AS hours_high
+FROM census WHERE education IS NOT NULL AND salary IS NOT NULL AND hours_per_week IS NOT NULL
+GROUP BY education
+"""
+
+
 def age_groups(df: DataFrame) -> DataFrame:
     """Adds ``age_group`` from the half-open census age bins."""
     return df.withColumn("age_group", bin_label("age"))

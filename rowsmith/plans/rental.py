@@ -231,6 +231,44 @@ ranked AS (SELECT *, dense_rank() OVER (ORDER BY film_count DESC) AS r FROM coun
 SELECT first_name, last_name, film_count FROM ranked WHERE r <= 3
 """
 
+def rental_top_actors_per_category(spark: SparkSession, data_dir: str,
+                                   ranks: int = 3) -> DataFrame:
+    """For every category name, the actors with one of the ``ranks`` largest
+    counts of distinct films in it, ties kept.
+
+    The dense rank is partitioned by category name and filtered by rank, so
+    each task forwards only its own leading rows per category.
+    """
+    t = Tables(spark, data_dir)
+    links = category_links(t).select("film_id", "category_name").distinct()
+    credits = (t.film_actor.select("actor_id", "film_id").distinct()
+               .join(t.actor.select("actor_id"), "actor_id", "left_semi"))
+    counts = (credits.join(links, "film_id")
+              .groupBy("category_name", "actor_id")
+              .agg(F.count(F.lit(1)).alias("film_count")))
+    top = top_dense_ranks(counts, "film_count", ranks, partition_by=["category_name"])
+    names = t.actor.select("actor_id", "first_name", "last_name")
+    return top.join(names, "actor_id").select("category_name", "actor_id", "first_name",
+                                              "last_name", "film_count")
+
+
+TOP_ACTORS_PER_CATEGORY_SQL = """
+WITH links AS (
+  SELECT DISTINCT fc.film_id, c.name AS category_name FROM film_category fc
+  JOIN category c ON c.category_id = fc.category_id
+  WHERE fc.film_id IN (SELECT film_id FROM film)),
+credits AS (SELECT DISTINCT actor_id, film_id FROM film_actor),
+counts AS (
+  SELECT l.category_name, a.actor_id, a.first_name, a.last_name,
+         CAST(count(*) AS BIGINT) AS film_count
+  FROM credits cr JOIN links l ON l.film_id = cr.film_id
+  JOIN actor a ON a.actor_id = cr.actor_id
+  GROUP BY l.category_name, a.actor_id, a.first_name, a.last_name),
+ranked AS (SELECT *, dense_rank() OVER (PARTITION BY category_name ORDER BY film_count DESC)
+                  AS r FROM counts)
+SELECT category_name, actor_id, first_name, last_name, film_count FROM ranked WHERE r <= 3
+"""
+
 # ---------------------------------------------------------------- city activity
 
 

@@ -15,6 +15,7 @@ CASES = [
     (rental.category_monthly_revenue, rental.CATEGORY_MONTHLY_REVENUE_SQL),
     (rental.rental_unstocked_films, rental.UNSTOCKED_FILMS_SQL),
     (rental.rental_top_actors_in_category, rental.TOP_ACTORS_IN_CATEGORY_SQL),
+    (rental.rental_top_actors_per_category, rental.TOP_ACTORS_PER_CATEGORY_SQL),
     (rental.rental_city_activity, rental.CITY_ACTIVITY_SQL),
     (rental.rental_hours_by_city_category, rental.HOURS_BY_CITY_CATEGORY_SQL),
     (rental.rental_city_top_category, rental.CITY_TOP_CATEGORY_SQL),
@@ -31,6 +32,7 @@ CASES = [
     (census.census_longest_hours, census.LONGEST_HOURS_SQL),
     (census.census_rows_at_max_hours, census.ROWS_AT_MAX_HOURS_SQL),
     (census.census_hours_pivot, census.HOURS_PIVOT_SQL),
+    (census.census_education_hours_pivot, census.EDUCATION_HOURS_PIVOT_SQL),
     (census.census_age_groups, census.AGE_GROUPS_SQL),
     (census.census_head_rows, census.HEAD_ROWS_SQL),
     (census.census_age_group_earners, census.AGE_GROUP_EARNERS_SQL),
@@ -58,6 +60,7 @@ CASES = [
     (rental_state.rental_bad_returns, rental_state.BAD_RETURNS_SQL),
     (rental_state.rental_integrity_report, rental_state.INTEGRITY_REPORT_SQL),
     (rental_state.rental_hours_profile_by_category, rental_state.HOURS_PROFILE_SQL),
+    (rental_state.rental_hours_profile_by_rating, rental_state.HOURS_PROFILE_BY_RATING_SQL),
     (payments.payment_dedup, payments.PAYMENT_DEDUP_SQL),
     (payments.payment_rental_reconcile, payments.PAYMENT_RECONCILE_SQL),
     (payments.customer_revenue_top_k, payments.CUSTOMER_REVENUE_TOP_K_SQL),
