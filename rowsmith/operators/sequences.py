@@ -24,10 +24,17 @@ from pyspark.sql import functions as F
 
 
 def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-             chunks: int | None) -> DataFrame:
+             chunks: int | None, tie: str | None) -> DataFrame:
+    """Range-partition on (keys, order[, tie]) and number each range.
+
+    ``tie`` is an optional column that makes the order total so that even
+    many rows equal in (keys, order) can be split over chunks; it must be
+    reproducible (e.g. a row's position in its source file), so that a
+    retried task places every row in the same chunk.
+    """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.withColumn("_tie", F.monotonically_increasing_id())
+    base = df.withColumn("_tie", F.col(tie) if tie else F.lit(0).cast("bigint"))
     sort = [F.col(c).asc_nulls_first() for c in [*keys, *order, "_tie"]]
     return base.repartitionByRange(n, *sort).withColumn("_chunk", F.spark_partition_id())
 
@@ -89,25 +96,28 @@ def _boundaries(rows: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  value: str, prev_col: str = "prev", chunks: int | None = None) -> DataFrame:
+                  value: str, prev_col: str = "prev", chunks: int | None = None,
+                  tie: str | None = None) -> DataFrame:
     """Adds ``prev_col``: the ``value`` of the row just before, in series order
     (NULL for a series' first row)."""
-    rows = _chunked(df, keys, order, chunks)
+    rows = _chunked(df, keys, order, chunks, tie)
     w = _local_window(keys, order)
     rows = (rows.withColumn("_lprev", F.lag(value).over(w))
                 .withColumn("_lfirst", F.lag(F.lit(1)).over(w).isNull()))
     fix = _boundaries(rows, keys, order, value, with_runs=False)
     joined = rows.join(F.broadcast(fix), [*keys, "_chunk"], "left")
     prev = F.when(F.col("_lfirst"), F.col("_bprev")).otherwise(F.col("_lprev"))
-    return joined.withColumn(prev_col, prev).select(*df.columns, prev_col)
+    out = [c for c in df.columns if c != tie]
+    return joined.withColumn(prev_col, prev).select(*out, prev_col)
 
 
 def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-              value: str, run_col: str = "run_no", chunks: int | None = None) -> DataFrame:
+              value: str, run_col: str = "run_no", chunks: int | None = None,
+              tie: str | None = None) -> DataFrame:
     """Adds ``run_col``: the 0-based index, within its series, of the run the row
     belongs to. A run is a maximal stretch of consecutive equal non-NULL values;
     every NULL (and NaN) is a run of its own."""
-    rows = _chunked(df, keys, order, chunks)
+    rows = _chunked(df, keys, order, chunks, tie)
     w = _local_window(keys, order)
     v = F.col(value)
     prev = F.lag(v).over(w)
@@ -123,7 +133,8 @@ def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = rows.join(F.broadcast(fix), [*keys, "_chunk"], "left")
     run = (F.coalesce(F.col("_boff"), F.lit(0)) + F.col("_lidx")
            - F.when(F.col("_bcr"), 1).otherwise(0))
-    return joined.withColumn(run_col, run.cast("bigint")).select(*df.columns, run_col)
+    out = [c for c in df.columns if c != tie]
+    return joined.withColumn(run_col, run.cast("bigint")).select(*out, run_col)
 
 
 def zero_first_max(df: DataFrame, keys: Sequence[str], pos: str, value: str) -> DataFrame:

@@ -26,8 +26,19 @@ def series_view(events: DataFrame) -> DataFrame:
                           safe_floor(F.col("value") / F.lit(10.0)).alias("value")))
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_view(Tables(spark, data_dir).events)
+def _series(spark: SparkSession, data_dir: str, with_tie: bool = False) -> DataFrame:
+    """The series view; with ``with_tie`` also ``_row``, a reproducible row
+    identity (file and position in it) that splits repeated rows over chunks."""
+    events = Tables(spark, data_dir).events
+    view = series_view(events)
+    if not with_tie:
+        return view
+    row = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return (events.where(F.col("user_id").isNotNull())
+                  .select(F.col("user_id").alias("series_id"),
+                          F.col("event_id").alias("pos"),
+                          safe_floor(F.col("value") / F.lit(10.0)).alias("value"),
+                          row.alias("_row")))
 
 
 _SERIES_VIEW_SQL = """series AS (
@@ -71,7 +82,8 @@ FROM numbered n LEFT JOIN firsts f ON f.series_id = n.series_id
 
 def max_after_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the largest value directly following a zero."""
-    prev = with_previous(_series(spark, data_dir), ["series_id"], SERIES_ORDER, "value")
+    prev = with_previous(_series(spark, data_dir, with_tie=True), ["series_id"], SERIES_ORDER,
+                         "value", tie="_row")
     return prev.groupBy("series_id").agg(
         F.max(F.when(F.col("prev") == 0, F.col("value"))).alias("max_after_zero"))
 
@@ -85,14 +97,10 @@ SELECT series_id, max(value) FILTER (WHERE prev = 0) AS max_after_zero FROM p GR
 """
 
 
-def runs_table(rows: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
-    """Run number per row, then one row per run with its value, length and start row."""
-    return with_runs(rows, keys, order, value)
-
-
 def run_length_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series collapsed into runs of equal consecutive values."""
-    runs = with_runs(_series(spark, data_dir), ["series_id"], SERIES_ORDER, "value")
+    runs = with_runs(_series(spark, data_dir, with_tie=True), ["series_id"], SERIES_ORDER,
+                     "value", tie="_row")
     return (runs.groupBy("series_id", "run_no")
                 .agg(F.min("value").alias("value"),
                      F.count(F.lit(1)).alias("run_length"),

@@ -174,3 +174,17 @@ def test_approx_quantiles_rank_bound(spark):
         ranks = np.nonzero(s == got)[0]
         assert ranks.size, "reported value must be an actual value"
         assert min(abs(ranks - q * (n - 1))) <= 0.01 * n
+
+
+def test_runs_with_heavy_repeats_split_by_tie(spark):
+    # 600 identical rows at one position, spread over chunks by a row identity
+    rows = [(1, 0, 4)] + [(1, 1, 5)] * 600 + [(1, 2, 5), (1, 3, None), (1, 4, 5)]
+    df = spark.createDataFrame([(s, p, v, i) for i, (s, p, v) in enumerate(rows)],
+                               "s long, p long, v long, row long")
+    runs = with_runs(df, ["s"], ["p", "v"], "v", chunks=9, tie="row")
+    assert "row" not in runs.columns
+    got = (runs.groupBy("run_no").agg(F.count("*").alias("n"), F.min("v").alias("v"))
+           .orderBy("run_no").collect())
+    assert [(r.n, r.v) for r in got] == [(1, 4), (601, 5), (1, None), (1, 5)]
+    prev = with_previous(df, ["s"], ["p", "v"], "v", chunks=9, tie="row")
+    assert prev.where(F.col("prev") == 5).count() == 601
