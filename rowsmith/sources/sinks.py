@@ -41,8 +41,28 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def _write_buckets(df: DataFrame, path: str, buckets: int, mode: str) -> None:
-    (df.repartition(buckets, BUCKET)
+def _layout_path(path: str) -> str:
+    # a hidden folder: file listing of the table skips names starting with "_"
+    return f"{path}/_layout"
+
+
+def table_buckets(spark: SparkSession, path: str, default: int) -> int:
+    """The bucket count recorded for the table at ``path`` (``default`` if new)."""
+    if not path_exists(spark, _layout_path(path)):
+        return default
+    return int(spark.read.json(_layout_path(path)).first()["buckets"])
+
+
+def _record_layout(spark: SparkSession, path: str, buckets: int) -> None:
+    if not path_exists(spark, _layout_path(path)):
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.json(
+            _layout_path(path))
+
+
+def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
+    """Write bucket folders; ``rebalance`` lets adaptive execution size the
+    files (a large bucket is split over several tasks, small ones merged)."""
+    (df.hint("rebalance", BUCKET)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(BUCKET)
@@ -50,17 +70,20 @@ def _write_buckets(df: DataFrame, path: str, buckets: int, mode: str) -> None:
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str,
-                  key: str | Sequence[str], version: str, buckets: int = 16) -> None:
+                  key: str | Sequence[str], version: str, buckets: int = 64) -> None:
     """Merge ``batch`` into the table at ``path``: per key the greatest version wins.
 
     Copies (same key and version) count once; an older version never replaces
-    a newer one, whatever the order batches arrive in.
+    a newer one, whatever the order batches arrive in. ``buckets`` applies
+    when the table is created; later merges use the table's recorded count.
     """
     keys = _keys(key)
     cols = batch.columns
+    buckets = table_buckets(spark, path, buckets)
     incoming = with_bucket(latest_versions(batch, keys, version), keys, buckets)
     if not _committed(spark, path):
-        _write_buckets(incoming.select(*cols, BUCKET), path, buckets, "overwrite")
+        _write_buckets(incoming.select(*cols, BUCKET), path, "overwrite")
+        _record_layout(spark, path, buckets)
         return
     ensure_checkpoint_dir(spark)
     incoming = incoming.checkpoint(eager=True)
@@ -72,17 +95,18 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str,
     merged = latest_versions(old.select(*cols, BUCKET).unionByName(incoming.select(*cols, BUCKET)),
                              keys, version)
     merged = merged.select(*cols, BUCKET).checkpoint(eager=True)
-    _write_buckets(merged, path, buckets, "overwrite")
+    _write_buckets(merged, path, "overwrite")
 
 
 def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str,
-                    key: str | Sequence[str], buckets: int = 16) -> None:
+                    key: str | Sequence[str], buckets: int = 64) -> None:
     """Append the rows of ``batch`` whose key is not yet in the table.
 
     Rows sharing a key within the batch must be copies; one is kept.
     """
     keys = _keys(key)
     cols = batch.columns
+    buckets = table_buckets(spark, path, buckets)
     incoming = with_bucket(distinct_by_key(batch, keys), keys, buckets)
     if _committed(spark, path):
         ensure_checkpoint_dir(spark)
@@ -91,9 +115,10 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str,
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         held = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*keys, BUCKET)
         fresh = incoming.join(held, [*keys, BUCKET], "left_anti").checkpoint(eager=True)
-        _write_buckets(fresh, path, buckets, "append")
+        _write_buckets(fresh, path, "append")
     else:
-        _write_buckets(incoming.select(*cols, BUCKET), path, buckets, "overwrite")
+        _write_buckets(incoming.select(*cols, BUCKET), path, "overwrite")
+        _record_layout(spark, path, buckets)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -22,7 +22,7 @@ from rowsmith.operators.relational import latest_versions
 from rowsmith.plans.rental_state import RENTAL_COLUMNS, merge_rental_feed
 from rowsmith.session import new_work_path, path_exists
 from rowsmith.sources import schemas
-from rowsmith.sources.sinks import BUCKET, read_keyed, with_bucket
+from rowsmith.sources.sinks import BUCKET, read_keyed, table_buckets, with_bucket
 
 STORE_COUNTS_SCHEMA = "store_id int, open_rentals bigint, rentals bigint"
 
@@ -68,6 +68,7 @@ def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str
         return
     cols = RENTAL_COLUMNS
     if path_exists(spark, state_path):
+        buckets = table_buckets(spark, state_path, buckets)
         touched = [r[0] for r in with_bucket(latest, "rental_id", buckets)
                    .select(BUCKET).distinct().collect()]
         old = (spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
@@ -93,7 +94,7 @@ def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str
 
 def start_rental_feed_stream(spark: SparkSession, feed: DataFrame, state_path: str,
                              checkpoint: str, inventory: DataFrame | None = None,
-                             counts_path: str | None = None, buckets: int = 16,
+                             counts_path: str | None = None, buckets: int = 64,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream that maintains the current-state table (and, given
     ``inventory`` and ``counts_path``, open rentals per store)."""
