@@ -20,6 +20,7 @@ from rowsmith.plans.rental_model import (
     customer_cities,
     payments_by_film,
     rental_film_ids,
+    unique_payments,
 )
 from rowsmith.sources.tables import Tables
 
@@ -166,8 +167,6 @@ def payment_amount_quantiles_approx(spark: SparkSession, data_dir: str,
     ``accuracy`` 10000 the rank error is at most n / 10000.
     """
     t = Tables(spark, data_dir)
-    from rowsmith.plans.rental_model import unique_payments
-
     pay = unique_payments(t).where(F.col("rental_id").isNotNull()).select("rental_id", "amount")
     films = rental_film_ids(t, [])
     reach = (pay.join(films.select("rental_id", "film_id"), "rental_id")
