@@ -36,6 +36,8 @@ def films_per_category(t: Tables) -> DataFrame:
 
 
 def rental_films_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of films in each category name, largest first; namesake
+    categories merge and empty categories are absent."""
     return films_per_category(Tables(spark, data_dir))
 
 
