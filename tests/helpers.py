@@ -63,3 +63,22 @@ def assert_same_rows(df, con, sql: str, places: int = 6):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+_DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+               "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
+               "FLOAT": "float"}
+
+
+def duck_schema(con, sql: str):
+    rel = con.sql(sql)
+    out = []
+    for name, t in zip(rel.columns, rel.types):
+        t = str(t)
+        out.append((name, t.lower().replace(" ", "") if t.startswith("DECIMAL")
+                    else _DUCK_TYPES.get(t, t)))
+    return out
+
+
+def spark_schema(df):
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]

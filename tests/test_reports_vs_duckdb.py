@@ -92,3 +92,11 @@ def test_sort_orders(spark):
     assert inactive == sorted(inactive, reverse=True)
     top = rental.rental_top_actors(spark, d).collect()
     assert [r.rental_count for r in top] == sorted((r.rental_count for r in top), reverse=True)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_same_columns_and_types(spark, job, sql):
+    from tests.helpers import duck_schema, spark_schema
+
+    d = sf_dir("sf0.001")
+    assert spark_schema(job(spark, d)) == duck_schema(duck(d), sql)
