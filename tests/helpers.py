@@ -20,7 +20,13 @@ def data_root() -> str:
 
 
 def sf_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(data_root(), sf)
+    """The folder of one sample scale under TEST_DATA_DIR (skips if absent)."""
+    import pytest
+
+    path = os.path.join(data_root(), sf)
+    if not os.path.isdir(path):
+        pytest.skip(f"sample tables {sf} not present under TEST_DATA_DIR")
+    return path
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

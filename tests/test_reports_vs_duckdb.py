@@ -75,13 +75,16 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def connections():
-    return {name: duck(sf_dir(name)) for name in ("sf0.01", "odd")}
+    return {}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, connections, scale, job, sql):
-    assert_same_rows(job(spark, sf_dir(scale)), connections[scale], sql)
+    d = sf_dir(scale)
+    if scale not in connections:
+        connections[scale] = duck(d)
+    assert_same_rows(job(spark, d), connections[scale], sql)
 
 
 def test_sort_orders(spark):
