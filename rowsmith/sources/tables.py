@@ -38,3 +38,18 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name, self._declared.get(name))
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to read table ``name`` as a file stream.
+
+    A table stored as a folder of Parquet files is streamed from that folder;
+    a table stored as one file is streamed from its parent folder, filtered to
+    that file's name.
+    """
+    from rowsmith.session import is_directory
+
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return path, None
+    return data_dir.rstrip("/"), f"{name}.parquet"

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsmith.session import new_work_path
+from rowsmith.session import new_work_path, path_exists
 from rowsmith.sources import schemas
 from rowsmith.sources.sinks import read_keyed, upsert_latest
+from rowsmith.sources.tables import stream_source
+
+DAILY_SCHEMA = "payment_day date, payment_count bigint, revenue decimal(22,2)"
 
 
 def read_payment_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -59,9 +62,12 @@ def payment_stream_daily_revenue(spark: SparkSession, data_dir: str,
                                  work: str | None = None) -> DataFrame:
     """Consume the payment table as a stream into running daily totals."""
     base = work or new_work_path(spark, "payment_stream_daily_revenue")
-    feed = read_payment_stream(spark, data_dir, glob="payment.parquet")
+    folder, glob = stream_source(spark, data_dir, "payment")
+    feed = read_payment_stream(spark, folder, glob=glob)
     q = start_daily_revenue_stream(spark, feed, f"{base}/daily", f"{base}/checkpoint")
     q.awaitTermination()
+    if not path_exists(spark, f"{base}/daily"):
+        return spark.createDataFrame([], DAILY_SCHEMA)
     return read_daily_revenue(spark, f"{base}/daily")
 
 

@@ -22,7 +22,7 @@ from rowsmith.operators.relational import latest_versions
 from rowsmith.plans.rental_state import RENTAL_COLUMNS, merge_rental_feed
 from rowsmith.session import new_work_path, path_exists
 from rowsmith.sources import schemas
-from rowsmith.sources.tables import Tables
+from rowsmith.sources.tables import Tables, stream_source
 from rowsmith.sources.sinks import BUCKET, read_keyed, table_buckets, with_bucket
 
 STORE_COUNTS_SCHEMA = "store_id int, open_rentals bigint, rentals bigint"
@@ -116,9 +116,12 @@ def rental_stream_current_state(spark: SparkSession, data_dir: str,
                                 work: str | None = None) -> DataFrame:
     """Consume the rental table as a stream into the current-state table."""
     base = work or new_work_path(spark, "rental_stream_current_state")
-    feed = read_rental_stream(spark, data_dir, glob="rental.parquet")
+    folder, glob = stream_source(spark, data_dir, "rental")
+    feed = read_rental_stream(spark, folder, glob=glob)
     q = start_rental_feed_stream(spark, feed, f"{base}/state", f"{base}/checkpoint")
     q.awaitTermination()
+    if not path_exists(spark, f"{base}/state"):
+        return spark.createDataFrame([], schemas.RENTAL)
     return read_keyed(spark, f"{base}/state").select(*RENTAL_COLUMNS)
 
 
@@ -126,7 +129,8 @@ def rental_stream_open_by_store(spark: SparkSession, data_dir: str,
                                 work: str | None = None) -> DataFrame:
     """Consume the rental table as a stream, keeping open and all rentals per store."""
     base = work or new_work_path(spark, "rental_stream_open_by_store")
-    feed = read_rental_stream(spark, data_dir, glob="rental.parquet")
+    folder, glob = stream_source(spark, data_dir, "rental")
+    feed = read_rental_stream(spark, folder, glob=glob)
     inventory = Tables(spark, data_dir).inventory
     q = start_rental_feed_stream(spark, feed, f"{base}/state", f"{base}/checkpoint",
                                  inventory=inventory, counts_path=f"{base}/store_counts")
