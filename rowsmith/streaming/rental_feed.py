@@ -14,6 +14,7 @@ finds its version already written and skips it, so no change is counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,11 +102,16 @@ def start_rental_feed_stream(spark: SparkSession, feed: DataFrame, state_path: s
     ``inventory`` and ``counts_path``, open rentals per store)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # the batch's latest versions feed both steps: compute them once
         latest = latest_versions(batch.select(*RENTAL_COLUMNS), "rental_id", "last_update")
-        if inventory is not None and counts_path is not None:
-            _update_store_counts(spark, latest, state_path, counts_path, inventory, batch_id,
-                                 buckets)
-        merge_rental_feed(spark, latest, state_path, buckets)
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if inventory is not None and counts_path is not None:
+                _update_store_counts(spark, latest, state_path, counts_path, inventory,
+                                     batch_id, buckets)
+            merge_rental_feed(spark, latest, state_path, buckets)
+        finally:
+            latest.unpersist()
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
