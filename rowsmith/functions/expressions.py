@@ -37,8 +37,15 @@ def round_half_even(c: str | Column, places: int) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Signed whole microseconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Signed whole microseconds from ``start`` to ``end``; NULL if either is NULL.
+
+    Subtracting two timestamps gives an exact day-time interval; for
+    timestamps without time zone it is the wall-clock difference whatever the
+    session time zone. (``timestamp_diff`` converts through the session zone
+    and is off by an hour when a value falls in a daylight-saving gap.)
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 def micros_to_hours(micros: Column) -> Column:

@@ -188,3 +188,24 @@ def test_runs_with_heavy_repeats_split_by_tie(spark):
     assert [(r.n, r.v) for r in got] == [(1, 4), (601, 5), (1, None), (1, 5)]
     prev = with_previous(df, ["s"], ["p", "v"], "v", chunks=9, tie="row")
     assert prev.where(F.col("prev") == 5).count() == 601
+
+
+def test_hours_ignore_session_time_zone(spark):
+    from rowsmith.functions.expressions import hours_between, micros_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # wall-clock times inside a daylight-saving gap and an overlap
+        df = spark.sql("""SELECT TIMESTAMP_NTZ'2023-03-12 02:30:00' AS a,
+                                 TIMESTAMP_NTZ'2023-03-12 04:00:00.25' AS b
+                          UNION ALL SELECT TIMESTAMP_NTZ'2023-11-05 01:30:00',
+                                           TIMESTAMP_NTZ'2023-11-05 01:10:00'
+                          UNION ALL SELECT TIMESTAMP_NTZ'2023-01-01 00:00:00', NULL""")
+        got = [(r[0], r[1]) for r in df.select(micros_between("a", "b"),
+                                               hours_between("a", "b")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got[0] == (5_400_250_000, 5_400_250_000 / 3.6e9)
+    assert got[1] == (-1_200_000_000, -1_200_000_000 / 3.6e9)
+    assert got[2] == (None, None)
