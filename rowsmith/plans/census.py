@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from rowsmith.functions.expressions import (
     flag_in_list,
     round_half_even,
 )
+from rowsmith.operators.callbacks import filter_with, group_reduce
 from rowsmith.operators.relational import keep_first, rows_at_max, top_k
 from rowsmith.operators.statistics import approx_summary, summary
 from rowsmith.sources.tables import Tables
@@ -383,6 +385,39 @@ FROM census WHERE occupation IS NOT NULL GROUP BY occupation
 """
 
 
+def census_occupation_high_pct_by_callback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded high-earner percentage per occupation, computed by a user
+    pandas function over each occupation's salaries (the callback path; the
+    native aggregate in ``census_occupation_high_pct`` is the fast one)."""
+    def high_share(salary: pd.Series) -> float:
+        return float((salary == HIGH).sum() * 100.0 / len(salary))
+
+    c = _census(spark, data_dir).where(F.col("occupation").isNotNull())
+    return group_reduce(c, ["occupation"], "salary", high_share, "double", "high_pct")
+
+
+OCCUPATION_HIGH_PCT_BY_CALLBACK_SQL = """
+SELECT occupation, 100.0 * count(*) FILTER (WHERE salary = '>50K') / count(*) AS high_pct
+FROM census WHERE occupation IS NOT NULL GROUP BY occupation
+"""
+
+
+def census_occupation_filter_by_callback(spark: SparkSession, data_dir: str,
+                                         max_mean_age: float = 40,
+                                         hours_above: int = 5) -> DataFrame:
+    """The occupation statistics of ``census_occupation_filter`` kept by a
+    user pandas predicate over several columns instead of a native filter."""
+    def passes(mean_age: pd.Series, min_hours: pd.Series) -> pd.Series:
+        return (mean_age <= max_mean_age) & (min_hours > hours_above)
+
+    c = _census(spark, data_dir).where(F.col("occupation").isNotNull())
+    per = c.groupBy("occupation").agg(
+        F.avg(F.col("age").cast("double")).alias("mean_age"),
+        F.min("hours_per_week").alias("min_hours"),
+        F.count(F.lit(1)).alias("n"))
+    return filter_with(per, ["mean_age", "min_hours"], passes)
+
+
 def census_salary_counts_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """High and low earners and all rows per race, in one aggregate."""
     c = _census(spark, data_dir).where(F.col("race").isNotNull())

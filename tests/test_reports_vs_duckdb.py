@@ -39,6 +39,8 @@ CASES = [
     (census.census_top_age_group, census.TOP_AGE_GROUP_SQL),
     (census.census_occupation_filter, census.OCCUPATION_FILTER_SQL),
     (census.census_occupation_high_pct, census.OCCUPATION_HIGH_PCT_SQL),
+    (census.census_occupation_high_pct_by_callback, census.OCCUPATION_HIGH_PCT_BY_CALLBACK_SQL),
+    (census.census_occupation_filter_by_callback, census.OCCUPATION_FILTER_SQL),
     (census.census_salary_counts_by_race, census.SALARY_COUNTS_BY_RACE_SQL),
     (census.census_distinct_records, census.DISTINCT_RECORDS_SQL),
     (series.negate_between, series.NEGATE_BETWEEN_SQL),
