@@ -69,13 +69,15 @@ def top_dense_ranks(df: DataFrame, measure: str, ranks: int,
                     partition_by: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``measure`` is among the ``ranks`` largest distinct values.
 
-    Ties are all kept, so more than ``ranks`` rows are usual. Written as a
+    Ties are all kept, so more than ``ranks`` rows are usual; a NULL measure
+    is not a value and never ranks. Written as a
     dense-rank window filtered by rank, which Spark plans with a partial
     ``WindowGroupLimit`` before the shuffle: each task keeps only its rows in
     the top ranks, so the final window sees little more than the result.
     """
     w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc())
-    return (df.withColumn("_r", F.dense_rank().over(w))
+    return (df.where(F.col(measure).isNotNull())
+              .withColumn("_r", F.dense_rank().over(w))
               .where(F.col("_r") <= ranks).drop("_r"))
 
 
