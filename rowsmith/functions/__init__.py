@@ -5,7 +5,6 @@ from rowsmith.functions.expressions import (
     AGE_GROUP_LABELS,
     bin_label,
     bin_ordinal,
-    bigint_or_null,
     count_where,
     flag_in_list,
     hours_between,

@@ -106,8 +106,3 @@ def safe_floor(c: str | Column) -> Column:
     x = _col(c).cast("double")
     ok = x.isNotNull() & ~F.isnan(x) & (x >= F.lit(_LONG_MIN)) & (x < F.lit(_LONG_END))
     return F.when(ok, F.floor(x).cast("bigint"))
-
-
-def bigint_or_null(c: str | Column) -> Column:
-    """A numeric column as BIGINT, NULL where it is not a finite in-range whole value."""
-    return safe_floor(c)

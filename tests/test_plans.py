@@ -28,3 +28,15 @@ def test_series_windows_are_chunked(spark):
     p = plan(series.max_after_zero(spark, sf_dir("sf0.01")))
     assert "rangepartitioning(series_id" in p
     assert "_chunk" in p
+
+
+def test_leaders_are_cut_before_the_shuffle(spark):
+    p = plan(rental.rental_city_top_category(spark, sf_dir("sf0.01")))
+    assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_current_state_is_a_partial_hash_aggregate(spark):
+    from rowsmith.plans import rental_state
+
+    p = plan(rental_state.rental_open_rentals(spark, sf_dir("sf0.01")))
+    assert "partial_max_by" in p and "SortAggregate" not in p
