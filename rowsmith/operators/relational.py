@@ -34,10 +34,15 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], version: str,
 
 
 def distinct_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key where rows sharing the key are copies (re-deliveries)."""
+    """One row per key where rows sharing the key are copies (re-deliveries).
+
+    The copies are identical, so ``max`` returns the same row as any pick;
+    unlike ``first`` it is deterministic, so a retried task reproduces its
+    output and Spark can share the plan between branches of one query.
+    """
     keys = _cols(key)
     others = [c for c in df.columns if c not in keys]
-    out = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+    out = df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others])
     return out.select(*df.columns)
 
 

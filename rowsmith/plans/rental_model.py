@@ -68,7 +68,7 @@ def payments_per_rental(t: Tables, extra_keys: Sequence = ()) -> DataFrame:
     pay = t.payment.where(F.col("rental_id").isNotNull())
     once = (pay.repartition("rental_id")
                .groupBy("rental_id", "payment_id", *extra)
-               .agg(F.first("amount").alias("amount")))
+               .agg(F.max("amount").alias("amount")))
     extra_cols = [c for c in once.columns if c not in ("rental_id", "payment_id", "amount")]
     return once.groupBy("rental_id", *extra_cols).agg(
         F.count(F.lit(1)).alias("payments"),
