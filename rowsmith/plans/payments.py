@@ -123,3 +123,68 @@ def all_close(spark: SparkSession, a: DataFrame, b: DataFrame, key: str = "payme
               a_col: str = "a", b_col: str = "b") -> DataFrame:
     """Whether two keyed results agree within |a - b| <= 1e-8 + 1e-5 |b|."""
     return all_close_report(a, b, [key], a_col, b_col)
+
+
+def payment_refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month of payment: distinct payments, refunds (negative
+    amounts) among them, their exact total and the refund share."""
+    pay = unique_payments(Tables(spark, data_dir))
+    refund = F.col("amount") < 0
+    per = pay.groupBy(F.trunc("payment_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(refund).alias("refunds"),
+        F.sum(F.when(refund, F.col("amount").cast(MONEY_SUM))).cast(MONEY_OUT)
+        .alias("refund_total"))
+    return per.withColumn("refund_share",
+                          F.col("refunds").cast("double") / F.col("payments").cast("double"))
+
+
+REFUNDS_BY_MONTH_SQL = """
+WITH pay AS (SELECT DISTINCT ON (payment_id) * FROM payment)
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS payments,
+       CAST(count(*) FILTER (WHERE amount < 0) AS BIGINT) AS refunds,
+       CAST(sum(amount) FILTER (WHERE amount < 0) AS DECIMAL(22,2)) AS refund_total,
+       count(*) FILTER (WHERE amount < 0)::DOUBLE / count(*) AS refund_share
+FROM pay GROUP BY 1
+"""
+
+
+def customer_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer_id seen in current rentals or payments: rentals, open
+    rentals, first and latest rental date, distinct payments and their exact
+    total. Each side is a partial aggregate, so a bulk customer is merged
+    task by task before the single full outer join."""
+    t = Tables(spark, data_dir)
+    cur = current_rentals(t, ["rental_id", "customer_id", "rental_date", "return_date"])
+    rentals = cur.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_if(F.col("return_date").isNull()).alias("open_rentals"),
+        F.min("rental_date").alias("first_rental"),
+        F.max("rental_date").alias("latest_rental"))
+    paid = unique_payments(t).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.col("amount").cast(MONEY_SUM)).cast(MONEY_OUT).alias("total_paid"))
+    both = rentals.join(paid, "customer_id", "full")
+    z = F.lit(0).cast("bigint")
+    return both.select("customer_id",
+                       F.coalesce("rentals", z).alias("rentals"),
+                       F.coalesce("open_rentals", z).alias("open_rentals"),
+                       "first_rental", "latest_rental",
+                       F.coalesce("payments", z).alias("payments"), "total_paid")
+
+
+CUSTOMER_RENTAL_SUMMARY_SQL = """
+WITH cur AS (SELECT * FROM rental
+             QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+pay AS (SELECT DISTINCT ON (payment_id) * FROM payment),
+r AS (SELECT customer_id, count(*) AS rentals, count(*) FILTER (WHERE return_date IS NULL) AS o,
+             min(rental_date) AS f, max(rental_date) AS l FROM cur GROUP BY customer_id),
+p AS (SELECT customer_id, count(*) AS n, sum(amount) AS s FROM pay GROUP BY customer_id)
+SELECT coalesce(r.customer_id, p.customer_id) AS customer_id,
+       CAST(coalesce(r.rentals, 0) AS BIGINT) AS rentals,
+       CAST(coalesce(r.o, 0) AS BIGINT) AS open_rentals,
+       r.f AS first_rental, r.l AS latest_rental,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS payments, CAST(p.s AS DECIMAL(22,2)) AS total_paid
+FROM r FULL OUTER JOIN p ON r.customer_id = p.customer_id
+"""

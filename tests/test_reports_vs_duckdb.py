@@ -66,6 +66,8 @@ CASES = [
     (payments.payment_dedup, payments.PAYMENT_DEDUP_SQL),
     (payments.payment_rental_reconcile, payments.PAYMENT_RECONCILE_SQL),
     (payments.customer_revenue_top_k, payments.CUSTOMER_REVENUE_TOP_K_SQL),
+    (payments.payment_refunds_by_month, payments.REFUNDS_BY_MONTH_SQL),
+    (payments.customer_rental_summary, payments.CUSTOMER_RENTAL_SUMMARY_SQL),
     (payments.multiset_equal, payments.MULTISET_EQUAL_SQL),
     (distribution.distribution_vs_threshold, distribution.DISTRIBUTION_SQL),
     (distribution.film_length_deciles, distribution.DECILES_SQL),
