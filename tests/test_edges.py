@@ -209,3 +209,14 @@ def test_hours_ignore_session_time_zone(spark):
     assert got[0] == (5_400_250_000, 5_400_250_000 / 3.6e9)
     assert got[1] == (-1_200_000_000, -1_200_000_000 / 3.6e9)
     assert got[2] == (None, None)
+
+
+def test_exact_quantiles_equal_spark_percentile_bit_for_bit(spark):
+    rng = np.random.default_rng(11)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 4, 3000), rng.normal(size=3000))]
+    df = spark.createDataFrame(rows, "g long, v double")
+    qs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    names = [f"q{i}" for i in range(len(qs))]
+    ours = {r.g: [r[n] for n in names] for r in exact_quantiles(df, ["g"], "v", qs, names).collect()}
+    spark_p = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", qs).alias("p")).collect()}
+    assert ours == spark_p
