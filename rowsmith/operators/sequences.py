@@ -1,13 +1,12 @@
 """Operators over ordered series: previous value, runs, first maximum.
 
-A series is the set of rows sharing ``keys``, ordered by the ``order``
-columns ascending with NULLs first. One series may hold a large share of all
-rows, so nothing here uses a window partitioned by the series alone, which
-would put that series in a single task. Instead rows are range-partitioned on (keys, order): each range
-partition ("chunk") holds a contiguous stretch of the global order, and a hot
-series is spread over many chunks. Windows run per (series, chunk). Only the
-first series of each chunk can continue from the previous chunk, so the
-cross-chunk corrections form a table of at most one row per chunk, which is
+A series is the set of rows sharing ``keys``, ordered by the ``order`` columns ascending
+with NULLs first. One series may hold a large share of all rows, so nothing here uses a
+window partitioned by the series alone, which would put that series in a single task.
+Instead rows are range-partitioned on (keys, order): each range partition ("chunk") holds a
+contiguous stretch of the global order, and a hot series is spread over many chunks. Windows
+run per (series, chunk). Only the first series of each chunk can continue from the previous
+chunk, so the cross-chunk corrections form a table of at most one row per chunk, which is
 small by construction and broadcast back.
 
 Rows that tie on (keys, order) are interchangeable for these operators

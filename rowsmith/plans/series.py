@@ -114,7 +114,8 @@ o AS (SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS rn FROM series
 s AS (SELECT *, sum(CASE WHEN rn = 1 OR value IS NULL OR prev IS NULL OR value <> prev
                          THEN 1 ELSE 0 END)
                 OVER (PARTITION BY series_id ORDER BY rn) - 1 AS run_no FROM o)
-SELECT series_id, CAST(run_no AS BIGINT) AS run_no, min(value) AS value, CAST(count(*) AS BIGINT) AS run_length,
+SELECT series_id, CAST(run_no AS BIGINT) AS run_no, min(value) AS value,
+       CAST(count(*) AS BIGINT) AS run_length,
        min(pos) AS start_pos
 FROM s GROUP BY series_id, run_no
 """
@@ -147,7 +148,8 @@ o AS (SELECT *, lag(rating) OVER w AS prev, row_number() OVER w AS rn FROM r
       WINDOW w AS (PARTITION BY customer_id ORDER BY rental_date, rental_id)),
 s AS (SELECT *, sum(CASE WHEN rn = 1 OR rating <> prev THEN 1 ELSE 0 END)
                 OVER (PARTITION BY customer_id ORDER BY rn) - 1 AS run_no FROM o)
-SELECT customer_id, CAST(run_no AS BIGINT) AS run_no, min(rating) AS rating, CAST(count(*) AS BIGINT) AS run_length,
+SELECT customer_id, CAST(run_no AS BIGINT) AS run_no, min(rating) AS rating,
+       CAST(count(*) AS BIGINT) AS run_length,
        arg_min(rental_id, rn) AS first_rental_id
 FROM s GROUP BY customer_id, run_no
 """

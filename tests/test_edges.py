@@ -217,6 +217,7 @@ def test_exact_quantiles_equal_spark_percentile_bit_for_bit(spark):
     df = spark.createDataFrame(rows, "g long, v double")
     qs = [0.1, 0.25, 0.5, 0.75, 0.9]
     names = [f"q{i}" for i in range(len(qs))]
-    ours = {r.g: [r[n] for n in names] for r in exact_quantiles(df, ["g"], "v", qs, names).collect()}
+    got = exact_quantiles(df, ["g"], "v", qs, names).collect()
+    ours = {r.g: [r[n] for n in names] for r in got}
     spark_p = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", qs).alias("p")).collect()}
     assert ours == spark_p

@@ -102,7 +102,8 @@ def test_containment_pattern_table_matches_inline(spark):
     inline = sorted(r.row_id for r in df.where(
         contains_all_of_some(F.col("vals"), [[1, 2], [4, 5], [9, 9, 6]])).collect())
     assert got == inline == [0, 1, 6, 8]
-    with_empty = pats.unionByName(spark.createDataFrame([(3, [])], "pattern_id long, elems array<long>"))
+    empty = spark.createDataFrame([(3, [])], "pattern_id long, elems array<long>")
+    with_empty = pats.unionByName(empty)
     assert rows_containing_patterns(df, with_empty).count() == df.count()
 
 

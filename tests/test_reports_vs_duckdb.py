@@ -1,4 +1,5 @@
-"""Every report with an equivalent DuckDB statement gives the same rows as DuckDB on the same tables."""
+"""Every report with an equivalent DuckDB statement gives the same rows (and the
+same column names and types) as DuckDB on the same tables."""
 
 import pytest
 
