@@ -197,6 +197,33 @@ SELECT f.title FROM film f
 WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
 """
 
+def inventory_idle_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory copies that no version of any rental names, counted per store
+    and category name (a copy of a film in two categories counts in both).
+
+    The rented copy ids are a distinct aggregate of the feed, so the anti join
+    meets one row per copy rather than one per rental.
+    """
+    t = Tables(spark, data_dir)
+    rented = t.rental.select("inventory_id").distinct()
+    idle = (t.inventory.select("inventory_id", "film_id", "store_id")
+            .join(rented, "inventory_id", "left_anti"))
+    return (idle.join(category_links(t), "film_id")
+                .groupBy("store_id", "category_name")
+                .agg(F.count(F.lit(1)).alias("idle_copies")))
+
+
+IDLE_COPIES_SQL = """
+WITH links AS (
+  SELECT DISTINCT fc.film_id, fc.category_id, c.name FROM film_category fc
+  JOIN category c ON c.category_id = fc.category_id
+  WHERE fc.film_id IN (SELECT film_id FROM film))
+SELECT i.store_id, l.name AS category_name, CAST(count(*) AS BIGINT) AS idle_copies
+FROM inventory i JOIN links l ON l.film_id = i.film_id
+WHERE NOT EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = i.inventory_id)
+GROUP BY 1, 2
+"""
+
 # ---------------------------------------------------------------- actors in a category
 
 

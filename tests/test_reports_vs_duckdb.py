@@ -15,6 +15,7 @@ CASES = [
     (rental.rental_top_revenue_category, rental.TOP_REVENUE_CATEGORY_SQL),
     (rental.category_monthly_revenue, rental.CATEGORY_MONTHLY_REVENUE_SQL),
     (rental.rental_unstocked_films, rental.UNSTOCKED_FILMS_SQL),
+    (rental.inventory_idle_copies, rental.IDLE_COPIES_SQL),
     (rental.rental_top_actors_in_category, rental.TOP_ACTORS_IN_CATEGORY_SQL),
     (rental.rental_top_actors_per_category, rental.TOP_ACTORS_PER_CATEGORY_SQL),
     (rental.rental_city_activity, rental.CITY_ACTIVITY_SQL),
