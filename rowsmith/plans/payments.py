@@ -28,13 +28,13 @@ PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount
 
 
 def load_payments(spark: SparkSession, batch: DataFrame, table_path: str,
-                  buckets: int = 64) -> None:
+                  buckets: int | None = None) -> None:
     """Merge a batch of payments into the payment table, inserting only new ids."""
     insert_new_keys(spark, batch.select(*PAYMENT_COLUMNS), table_path, "payment_id", buckets)
 
 
 def payment_dedup(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                  buckets: int = 64) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Load payments (declared schema) into a clean table without re-delivered
     copies, and return the table."""
     path = table_path or new_work_path(spark, "payment_dedup")

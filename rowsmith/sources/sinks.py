@@ -46,10 +46,12 @@ def _layout_path(path: str) -> str:
     return f"{path}/_layout"
 
 
-def table_buckets(spark: SparkSession, path: str, default: int) -> int:
-    """The bucket count recorded for the table at ``path`` (``default`` if new)."""
+def table_buckets(spark: SparkSession, path: str, default: int | None = None) -> int:
+    """The bucket count recorded for the table at ``path``; for a new table
+    ``default``, or ``spark.sql.shuffle.partitions`` (one bucket per shuffle
+    partition of data, the size that setting is chosen for)."""
     if not path_exists(spark, _layout_path(path)):
-        return default
+        return default or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return int(spark.read.json(_layout_path(path)).first()["buckets"])
 
 
@@ -70,12 +72,13 @@ def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str,
-                  key: str | Sequence[str], version: str, buckets: int = 64) -> None:
+                  key: str | Sequence[str], version: str, buckets: int | None = None) -> None:
     """Merge ``batch`` into the table at ``path``: per key the greatest version wins.
 
     Copies (same key and version) count once; an older version never replaces
     a newer one, whatever the order batches arrive in. ``buckets`` applies
-    when the table is created; later merges use the table's recorded count.
+    when the table is created (see ``table_buckets``); later merges use the
+    table's recorded count.
     """
     keys = _keys(key)
     cols = batch.columns
@@ -99,7 +102,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str,
 
 
 def insert_new_keys(spark: SparkSession, batch: DataFrame, path: str,
-                    key: str | Sequence[str], buckets: int = 64) -> None:
+                    key: str | Sequence[str], buckets: int | None = None) -> None:
     """Append the rows of ``batch`` whose key is not yet in the table.
 
     Rows sharing a key within the batch must be copies; one is kept.

@@ -64,7 +64,7 @@ def latest_store_counts(spark: SparkSession, counts_path: str,
 
 def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str,
                          counts_path: str, inventory: DataFrame, batch_id: int,
-                         buckets: int) -> None:
+                         buckets: int | None) -> None:
     version = f"{counts_path}/batch={batch_id}"
     if path_exists(spark, f"{version}/_SUCCESS"):
         return
@@ -96,7 +96,7 @@ def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str
 
 def start_rental_feed_stream(spark: SparkSession, feed: DataFrame, state_path: str,
                              checkpoint: str, inventory: DataFrame | None = None,
-                             counts_path: str | None = None, buckets: int = 64,
+                             counts_path: str | None = None, buckets: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream that maintains the current-state table (and, given
     ``inventory`` and ``counts_path``, open rentals per store)."""
