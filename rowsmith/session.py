@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,21 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set (it is the only place every executor can
-    reach). In local mode, when it is unset, a fresh folder is created and
-    registered so that ``checkpoint()`` and the table writers work.
+    reach). In local mode, when it is unset, the context's own checkpoint
+    folder is used, or a fresh one is created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="rowsmith-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowsmith-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -71,30 +67,19 @@ def new_work_path(spark: SparkSession, job: str) -> str:
     return f"{root}/rowsmith/{job}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that Spark itself would use for ``path``, and the path in it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, through the Hadoop file system of the path."""
-    if is_local_path(path):
-        return os.path.isdir(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    fs, p = hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
