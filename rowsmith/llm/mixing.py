@@ -15,7 +15,7 @@ from rowsmith.sources.tables import read_table
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Each source's keys fall into two to this power ranges.
-RANGE_BITS = 16
+RANGE_BITS = 12
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 
