@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,17 @@ VOCABULARY = "word_bpe_49k.json"
 #: Longer documents are held in several rows of so many ids.
 BLOCK = 64 * WINDOW
 #: Each Python worker remembers the ids of so many words.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
+MARKS = ".,;:!?*$%&#|"
 
 
 class WordEncoder:
     """Encodes texts word by word for tokenizers that drop white space.
 
     Such a tokenizer never joins characters across a blank, so a text's ids are its words'
-    ids in order; each word is encoded once per worker.
+    ids in order; each word is encoded once per worker. Marks that follow a word are looked up
+    apart from it, and plain English words in lower case, as the tokenizer itself splits and
+    lowers them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -39,26 +43,31 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {"": b""}
-        coded = self.tokenizer.encode("\n".join(words), add_special_tokens=False)
-        starts = np.fromiter(accumulate((len(w) + 1 for w in words[:-1]), initial=0), dtype=np.int64, count=len(words))
-        at = np.fromiter((a for a, _ in coded.offsets), dtype=np.int64, count=len(coded.ids))
-        ends = np.searchsorted(at, starts[1:]).tolist() + [len(at)]
-        ids, begin = np.array(coded.ids, dtype="<u4").tobytes(), 0
-        for word, end in zip(words, ends):
-            self.known[word] = ids[4 * begin:4 * end]
-            begin = end
+        """Encode ``words``, some hundred at a time."""
+        for begin in range(0, len(words), 500):
+            some = words[begin:begin + 500]
+            coded = self.tokenizer.encode("\n".join(some), add_special_tokens=False)
+            nexts = np.fromiter(accumulate(len(w) + 1 for w in some), np.int64, len(some))
+            at = np.fromiter((a for a, _ in coded.offsets), np.int64, len(coded.ids))
+            ends = (np.searchsorted(at, nexts) * 4).tolist()
+            ids = np.array(coded.ids, dtype="<u4").tobytes()
+            self.known.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+
+    def add(self, words: list[str]) -> None:
+        stems = [word.rstrip(MARKS) for word in words]
+        stems = [stem if stem.isalnum() else word for stem, word in zip(stems, words)]
+        marks = [word[len(stem):] for stem, word in zip(stems, words)]
+        stems = [stem.lower() if stem.isascii() and stem.isalnum() else stem for stem in stems]
+        self.learn(list({*stems, *marks}.difference(self.known)))
+        ids = self.known.__getitem__
+        self.known.update(zip(words, map(add, map(ids, stems), map(ids, marks))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned little-endian 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w for words in split for w in words}.difference(self.known)
-        if new:
-            held = self.known
-            self.learn(sorted(new))
-            if self.known is not held:  # it forgot older words that these texts need
-                self.learn(sorted({w for words in split for w in words}.difference(self.known)) or ["-"])
+        if len(self.known) > REMEMBERED:
+            self.known = {"": b""}
+        self.add([w for w in set().union(*split) if w not in self.known])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -111,7 +120,7 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int
 
     Returns a row per piece: ``doc_id``, ``start``, ``length``, ``ids`` (unsigned little-endian
     32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset``. The tokenizer must drop
-    white space.
+    white space, split marks off words and ignore letter case.
     """
     spark = docs.sparkSession
     plain = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
