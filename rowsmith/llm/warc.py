@@ -52,15 +52,16 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     rows = (pages.select(column(pages, page_id).alias("page_id"), column(pages, url).alias("url"),
                          F.coalesce(column(pages, html), F.lit("")).cast("binary").alias("payload"))
             .withColumn("content", F.unhex(F.sha2("payload", 256))))
-    groups = saved(rows.groupBy("content").agg(F.max("page_id").alias("response")), "warc-groups")
-    linked = join_lookup(rows, groups, "content", F.col("page_id"), "inner")
-    is_revisit = (F.octet_length("payload") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("response"))
-    header = record_header(F.col("page_id"), F.col("url"), F.octet_length("payload"), base32_sha1(F.col("payload")),
-                           F.col("response"), is_revisit, date)
+    # what the headers need of the payloads is narrow, so only the payloads' own job moves them
+    facts = saved(rows.select("page_id", "url", "content", F.octet_length("payload").alias("n_bytes"),
+                              base32_sha1(F.col("payload")).alias("digest")), "warc-facts")
+    responses = facts.groupBy("content").agg(F.max("page_id").alias("response"))
+    linked = join_lookup(facts, responses, "content", F.col("page_id"), "inner")
+    is_revisit = (F.col("n_bytes") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("response"))
+    header = record_header(*map(F.col, ("page_id", "url", "n_bytes", "digest", "response")), is_revisit, date)
     linked.select("content", header.alias("header")).write.option("compression", "zstd").parquet(f"{path}/headers")
-    # rows with the greatest id: one for each content, or a few where ids repeat
-    (linked.where(F.col("page_id").eqNullSafe(F.col("response"))).select("content", "payload")
-     .dropDuplicates(["content"]).write.option("compression", "zstd").parquet(f"{path}/payloads"))
+    (rows.select("content", "payload").dropDuplicates(["content"])
+     .write.option("compression", "zstd").parquet(f"{path}/payloads"))
 
 
 def stored_payloads(spark: SparkSession, path: str) -> DataFrame:
