@@ -39,7 +39,7 @@ class Tree:
         directions = np.random.default_rng(seed).normal(size=(depth, sample.shape[1]))
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         # linked vectors are rarely further apart along a random direction than the overlap is wide
-        margin = 0.75 * np.sqrt((2 - 2 * min_cosine) / sample.shape[1])
+        margin = 0.35 * np.sqrt((2 - 2 * min_cosine) / sample.shape[1])
         tree, open_ = cls(directions, {}), [(1, 0, sample)]
         while open_:
             node, level, rows = open_.pop()
