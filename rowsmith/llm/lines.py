@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rowsmith.llm.common import column, fresh_name, join_lookup, saved
 from rowsmith.sources.tables import read_table
@@ -14,7 +15,7 @@ MIN_SITES = 10
 MARGIN = 0.2
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
     def cut(t, drop):
         if t is None or drop is None:
