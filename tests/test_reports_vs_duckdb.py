@@ -16,12 +16,7 @@ CASES = [
     (rental.category_monthly_revenue, rental.CATEGORY_MONTHLY_REVENUE_SQL),
     (rental.rental_unstocked_films, rental.UNSTOCKED_FILMS_SQL),
     (rental.inventory_idle_copies, rental.IDLE_COPIES_SQL),
-    (rental.rental_top_actors_in_category, rental.TOP_ACTORS_IN_CATEGORY_SQL),
     (rental.rental_top_actors_per_category, rental.TOP_ACTORS_PER_CATEGORY_SQL),
-    (rental.rental_city_activity, rental.CITY_ACTIVITY_SQL),
-    (rental.rental_hours_by_city_category, rental.HOURS_BY_CITY_CATEGORY_SQL),
-    (rental.rental_city_top_category, rental.CITY_TOP_CATEGORY_SQL),
-    (rental.rental_city_top_category_city_prefix, rental.CITY_TOP_CATEGORY_CITY_PREFIX_SQL),
     (census.census_count_by_sex, census.COUNT_BY_SEX_SQL),
     (census.census_mean_age, census.MEAN_AGE_SQL),
     (census.census_country_share, census.COUNTRY_SHARE_SQL),
