@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.session import ensure_checkpoint_dir
+
 
 def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              chunks: int | None, tie: str | None) -> DataFrame:
@@ -30,12 +32,16 @@ def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     many rows equal in (keys, order) can be split over chunks; it must be
     reproducible (e.g. a row's position in its source file), so that a
     retried task places every row in the same chunk.
+
+    The split points come from a random sample, so the chunked rows are written
+    once to the checkpoint folder: all that is derived from them sees the same chunks.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.withColumn("_tie", F.col(tie) if tie else F.lit(0).cast("bigint"))
     sort = [F.col(c).asc_nulls_first() for c in [*keys, *order, "_tie"]]
-    return base.repartitionByRange(n, *sort).withColumn("_chunk", F.spark_partition_id())
+    return base.repartitionByRange(n, *sort).withColumn("_chunk", F.spark_partition_id()).checkpoint()
 
 
 def _local_window(keys: Sequence[str], order: Sequence[str]) -> Window:

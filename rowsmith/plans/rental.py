@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.expressions import micros_between, micros_to_hours
 from rowsmith.operators.relational import leaders_per_group, top_dense_ranks, top_k
+from rowsmith.operators.statistics import nearest_in_grid, quantile_grid
 from rowsmith.plans.rental_model import (
     MONEY_OUT,
     category_links,
@@ -163,22 +164,22 @@ def payment_amount_quantiles_approx(spark: SparkSession, data_dir: str,
                                     accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of payment amounts per category name.
 
-    Uses the mergeable quantile sketch of ``percentile_approx``: each task
-    summarises its share of a category and only sketches are shuffled, so a
-    category holding most payments needs no more memory than a small one. With
-    ``accuracy`` 10000 the rank error is at most n / 10000.
+    Tasks summarise their share of a category in a sketch and only sketches are
+    shuffled, so a category holding most payments needs no more memory than a
+    small one. Categories of under 400 payments get the amount at the nearest
+    rank; in larger ones the rank is off by less than 0.01 * n.
     """
     t = Tables(spark, data_dir)
     pay = unique_payments(t).where(F.col("rental_id").isNotNull()).select("rental_id", "amount")
     films = rental_film_ids(t, [])
     reach = (pay.join(films.select("rental_id", "film_id"), "rental_id")
              .join(category_links(t), "film_id"))
-    q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return (reach.groupBy("category_name")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count("amount").alias("_known"),
+                 quantile_grid("amount", accuracy).alias("_q"))
             .select("category_name", "n",
-                    F.col("_q")[0].cast("decimal(12,2)").alias("p50"),
-                    F.col("_q")[1].cast("decimal(12,2)").alias("p90")))
+                    nearest_in_grid("_q", "_known", 0.5).cast("decimal(12,2)").alias("p50"),
+                    nearest_in_grid("_q", "_known", 0.9).cast("decimal(12,2)").alias("p90")))
 
 
 # ---------------------------------------------------------------- unstocked films

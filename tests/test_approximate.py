@@ -1,9 +1,10 @@
 """Approximate quantiles: every reported value is an actual value of its group
-whose rank lies within 0.01 n of the wanted rank (within one rank for groups
-too small for that bound to be reachable). Groups, n, min and max are exact."""
+whose rank lies within 0.01 n of the wanted rank, or is the nearest one in groups
+too small for that bound to be reachable. Groups, n, min and max are exact."""
 
 import numpy as np
 
+from rowsmith.operators.statistics import approx_summary
 from rowsmith.plans import census, rental
 from tests.helpers import duck, sf_dir
 
@@ -13,7 +14,7 @@ def _check(values: np.ndarray, got, q: float) -> None:
     n = len(s)
     ranks = np.nonzero(s == got)[0]
     assert ranks.size, f"{got} is not a value of the group"
-    assert min(abs(ranks - q * (n - 1))) <= max(0.01 * n, 1.0)
+    assert min(abs(ranks - q * (n - 1))) <= max(0.01 * n, 0.5) + 1e-9
 
 
 def test_payment_amount_quantiles(spark):
@@ -60,3 +61,13 @@ def test_census_age_quartiles(spark):
             [r.race, r.sex]).fetchall()])
         for q, v in [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)]:
             _check(ages, v, q)
+
+
+def test_every_group_size_up_to_some_hundreds(spark):
+    sizes = [*range(1, 60), 99, 100, 101, 399, 400, 401, 999, 5000]
+    df = spark.createDataFrame([(n, v * 3) for n in sizes for v in range(n)], "g long, v long").repartition(5)
+    got = approx_summary(df, "g", "v", (0.0, 0.25, 0.5, 0.9, 1.0), ("a", "b", "c", "d", "e")).collect()
+    assert len(got) == len(sizes)
+    for r in got:
+        for q, v in zip((0.0, 0.25, 0.5, 0.9, 1.0), (r.a, r.b, r.c, r.d, r.e)):
+            _check(np.arange(r.g) * 3, v, q)

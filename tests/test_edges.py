@@ -221,3 +221,20 @@ def test_exact_quantiles_equal_spark_percentile_bit_for_bit(spark):
     ours = {r.g: [r[n] for n in names] for r in got}
     spark_p = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", qs).alias("p")).collect()}
     assert ours == spark_p
+
+
+def test_runs_and_previous_without_shared_shuffles_and_with_more_columns(spark):
+    rng = random.Random(4)
+    rows = [(s, p, rng.choice([0, 1, 1, None]), str(p)) for s, n in [(7, 40000), (1, 300)] for p in range(n)]
+    df = spark.createDataFrame(rows, "s long, p long, v long, note string")
+    want_runs, want_prev = _brute_runs([r[:3] for r in rows])
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        runs = with_runs(df, ["s"], ["p"], "v", chunks=13).orderBy("s", "p").collect()
+        prevs = with_previous(df, ["s"], ["p"], "v", chunks=13).orderBy("s", "p").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    for s in (1, 7):
+        assert [r.run_no for r in runs if r.s == s] == want_runs[s]
+        assert [r.prev for r in prevs if r.s == s] == want_prev[s]
+    assert all(r.note == str(r.p) for r in runs + prevs)
