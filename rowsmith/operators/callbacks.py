@@ -7,6 +7,8 @@ an arbitrary pandas function:
   through a grouped-aggregate Pandas UDF. Spark hands a whole group to one
   Python call, so a group must fit in one worker; prefer a native aggregate
   for hot keys.
+* ``group_mean_of`` averages what ``fn(Series) -> Series`` makes of the values; the function
+  sees batches of any rows and Spark averages per group, so a group may have any size.
 * ``filter_with`` keeps rows for which ``fn(*Series) -> bool Series`` is true,
   evaluated batch by batch through a scalar Pandas UDF.
 """
@@ -28,6 +30,13 @@ def group_reduce(df: DataFrame, keys: Sequence[str], value: str, fn: Callable,
     return df.groupBy(*keys).agg(udf(F.col(value)).alias(name))
 
 
+def group_mean_of(df: DataFrame, keys: Sequence[str], value: str, fn: Callable,
+                  name: str = "result") -> DataFrame:
+    """One row per group: the mean of ``fn`` (vectorised, giving numbers) over ``value``."""
+    udf = F.pandas_udf(fn, "double")
+    return df.select(*keys, udf(F.col(value)).alias(name)).groupBy(*keys).agg(F.avg(name).alias(name))
+
+
 def filter_with(df: DataFrame, columns: Sequence[str], fn: Callable) -> DataFrame:
     """Rows for which ``fn`` (vectorised over the given columns) returns true;
     a NULL result drops the row."""

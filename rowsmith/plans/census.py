@@ -20,11 +20,14 @@ from rowsmith.functions.expressions import (
     bin_ordinal,
     count_where,
     flag_in_list,
+    relabel,
     round_half_even,
 )
-from rowsmith.operators.callbacks import filter_with, group_reduce
-from rowsmith.operators.relational import keep_first, rows_at_max, top_k
+from rowsmith.operators.callbacks import filter_with, group_mean_of
+from rowsmith.operators.relational import aligned_ratio, keep_first, rows_at_max, top_k
 from rowsmith.operators.statistics import approx_summary, summary
+from rowsmith.session import new_work_path
+from rowsmith.sources.sinks import write_table
 from rowsmith.sources.tables import Tables
 
 HIGH = ">50K"
@@ -386,14 +389,14 @@ FROM census WHERE occupation IS NOT NULL GROUP BY occupation
 
 
 def census_occupation_high_pct_by_callback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unrounded high-earner percentage per occupation, computed by a user
-    pandas function over each occupation's salaries (the callback path; the
+    """Unrounded high-earner percentage per occupation, from a user pandas
+    function that scores salaries batch by batch (the callback path; the
     native aggregate in ``census_occupation_high_pct`` is the fast one)."""
-    def high_share(salary: pd.Series) -> float:
-        return float((salary == HIGH).sum() * 100.0 / len(salary))
+    def percent_high(salary: pd.Series) -> pd.Series:
+        return (salary == HIGH) * 100.0
 
     c = _census(spark, data_dir).where(F.col("occupation").isNotNull())
-    return group_reduce(c, ["occupation"], "salary", high_share, "double", "high_pct")
+    return group_mean_of(c, ["occupation"], "salary", percent_high, "high_pct")
 
 
 OCCUPATION_HIGH_PCT_BY_CALLBACK_SQL = """
@@ -449,3 +452,78 @@ DISTINCT_RECORDS_SQL = f"""
 SELECT min(row_id) AS row_id, CAST(count(*) AS BIGINT) AS copies
 FROM census GROUP BY {", ".join(RECORD_COLUMNS)}
 """
+
+
+def census_capital_net_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of capital gain minus capital loss per education level and salary class."""
+    c = _census(spark, data_dir).where(F.col("education").isNotNull() & F.col("salary").isNotNull())
+    return c.groupBy("education", "salary").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("capital_gain") - F.col("capital_loss")).cast("double")).alias("mean_net"))
+
+
+CAPITAL_NET_BY_EDUCATION_SQL = """
+SELECT education, salary, CAST(count(*) AS BIGINT) AS n,
+       avg(capital_gain - capital_loss)::DOUBLE AS mean_net
+FROM census WHERE education IS NOT NULL AND salary IS NOT NULL GROUP BY education, salary
+"""
+
+
+def census_pay_gap_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of high earners among the women and the men of each occupation, and their ratio.
+
+    An occupation held by one sex only stays, with a null ratio.
+    """
+    c = _census(spark, data_dir).where(F.col("occupation").isNotNull())
+
+    def shares(sex: str, name: str) -> DataFrame:
+        high = count_where(_is_high()).cast("double") / F.count(F.lit(1))
+        return c.where(F.col("sex") == sex).groupBy("occupation").agg(high.alias(name))
+
+    return aligned_ratio(shares("Female", "women_share"), shares("Male", "men_share"),
+                         ["occupation"], "women_share", "men_share")
+
+
+PAY_GAP_BY_OCCUPATION_SQL = """
+WITH s AS (SELECT occupation, sex, count(*) FILTER (WHERE salary = '>50K') / count(*) AS share
+           FROM census WHERE occupation IS NOT NULL AND sex IN ('Female', 'Male')
+           GROUP BY occupation, sex)
+SELECT occupation, max(share) FILTER (WHERE sex = 'Female') AS women_share,
+       max(share) FILTER (WHERE sex = 'Male') AS men_share,
+       max(share) FILTER (WHERE sex = 'Female')
+         / nullif(max(share) FILTER (WHERE sex = 'Male'), 0) AS ratio
+FROM s GROUP BY occupation
+"""
+
+# The sector of each work class.
+SECTORS = {
+    "Private": "private",
+    "Federal-gov": "public",
+    "Local-gov": "public",
+    "State-gov": "public",
+    "Self-employed": "self-employed",
+    "Self-employed-inc": "self-employed",
+}
+
+
+def census_sector_labels(spark: SparkSession, data_dir: str, missing_dir: str | None = None) -> DataFrame:
+    """Each person's work class and its sector; labels that ``SECTORS`` lacks give null.
+
+    Those labels are written with their row counts to ``missing_dir``, by default a
+    fresh folder of the run, so that the dictionary can be completed.
+    """
+    labelled = _census(spark, data_dir).select("row_id", "workclass",
+                                               relabel("workclass", SECTORS).alias("sector"))
+    missing = (labelled.where(F.col("sector").isNull() & F.col("workclass").isNotNull())
+               .groupBy("workclass").agg(F.count(F.lit(1)).alias("n")))
+    write_table(missing, missing_dir or new_work_path(spark, "census_sector_labels") + "/missing")
+    return labelled
+
+
+SECTOR_LABELS_SQL = """
+SELECT row_id, workclass, CASE
+         WHEN workclass = 'Private' THEN 'private'
+         WHEN workclass IN ('Federal-gov', 'Local-gov', 'State-gov') THEN 'public'
+         WHEN workclass IN ('Self-employed', 'Self-employed-inc') THEN 'self-employed' END AS sector
+FROM census
+"""

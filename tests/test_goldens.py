@@ -200,3 +200,24 @@ def test_relabel_unmapped_is_null(spark):
     got = [r[0] for r in df.select(relabel("m", {"Married-civ-spouse": "married",
                                                  "Never-married": "single"})).collect()]
     assert got == ["married", None, None]
+
+
+def test_census_sectors_and_pay_gap(spark, scratch):
+    from rowsmith.plans import census
+    from rowsmith.sources import schemas
+
+    def row(row_id, workclass, occupation, sex, salary):
+        given = dict(row_id=row_id, workclass=workclass, occupation=occupation, sex=sex, salary=salary)
+        return tuple(given.get(f.name) for f in schemas.CENSUS)
+
+    # people made up for the test
+    people = [row(0, "Private", "Smith", "Female", ">50K"), row(1, "private", "Smith", "Female", None),
+              row(2, "?", "Smith", "Male", ">50K"), row(3, "Local-gov", "Nurse", "Male", "<=50K"),
+              row(4, "?", "Cook", "Female", ">50K"), row(5, None, "Nurse", "Female", ">50K")]
+    spark.createDataFrame(people, schemas.CENSUS).write.parquet(scratch + "/census.parquet")
+    labels = census.census_sector_labels(spark, scratch, scratch + "/missing")
+    assert {r.row_id: r.sector for r in labels.collect()} == {
+        0: "private", 1: None, 2: None, 3: "public", 4: None, 5: None}
+    assert {tuple(r) for r in spark.read.parquet(scratch + "/missing").collect()} == {("private", 1), ("?", 2)}
+    assert {tuple(r) for r in census.census_pay_gap_by_occupation(spark, scratch).collect()} == {
+        ("Smith", 0.5, 1.0, 0.5), ("Nurse", 1.0, 0.0, None), ("Cook", 1.0, None, None)}

@@ -40,6 +40,9 @@ CASES = [
     (census.census_occupation_filter_by_callback, census.OCCUPATION_FILTER_SQL),
     (census.census_salary_counts_by_race, census.SALARY_COUNTS_BY_RACE_SQL),
     (census.census_distinct_records, census.DISTINCT_RECORDS_SQL),
+    (census.census_capital_net_by_education, census.CAPITAL_NET_BY_EDUCATION_SQL),
+    (census.census_pay_gap_by_occupation, census.PAY_GAP_BY_OCCUPATION_SQL),
+    (census.census_sector_labels, census.SECTOR_LABELS_SQL),
     (series.negate_between, series.NEGATE_BETWEEN_SQL),
     (series.replace_first_max, series.REPLACE_FIRST_MAX_SQL),
     (series.max_after_zero, series.MAX_AFTER_ZERO_SQL),
