@@ -6,19 +6,19 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from rowsmith.llm.common import column, components, join_lookup, saved
 from rowsmith.sources.tables import read_table
 
 WORDS, SIMILARITY = 5, 0.8
 TREES, DEPTH, RECALL = 20, 6, 0.999
-#: In a trie node of up to so many texts all pairs are compared; in a larger one each with its hub.
-SMALL_NODE = 16
+#: A trie node of more texts, or more bytes of n-grams, is compared in blocks, each pair of blocks by itself.
+BLOCK, BLOCK_BYTES = 500, 32 << 20
+#: So many n-grams are counted at a time when the texts of a node are compared.
+WIDTH = 4096
 
 
 def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
@@ -75,26 +75,99 @@ def signed(docs: DataFrame, words: int, length: int) -> DataFrame:
     return hashes.mapInArrow(sign, f"id {dict(docs.dtypes)['id']}, content long, items binary, nodes array<long>")
 
 
-@F.pandas_udf(DoubleType())
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    def one(x: bytes, y: bytes) -> float:
-        x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        return shared / (len(x) + len(y) - shared)
-    return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
+def shared_items(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many items each of the sets numbered ``first`` shares with each of ``second``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, at, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = seen[at] > 1
+    number, owner = (np.cumsum(seen > 1) - 1)[at[common]], owner[common]
+    order = np.argsort(number, kind="stable")
+    number, owner = number[order], owner[order]
+    shared = np.zeros((len(first), len(second)))
+    for start in range(0, int((seen > 1).sum()), WIDTH):
+        low, high = np.searchsorted(number, [start, start + WIDTH])
+        holds = np.zeros((len(sets), int(number[high - 1]) - start + 1), np.float32)
+        holds[owner[low:high], number[low:high] - start] = 1
+        shared += holds[first] @ holds[second].T
+    return shared
+
+
+def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``node``, ``low`` and ``high``, which come one after another."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = np.stack([table.column(k).to_numpy() for k in ("node", "low", "high")])
+        starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)]
+        for start, end in zip(starts, starts[1:]):
+            yield table.slice(start, end - start)
+        rest = table.slice(starts[-1])
+    if rest is not None and len(rest):
+        yield rest
+
+
+def links_in_cell(cell: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the copies that it links to, and the first row that links lead to.
+
+    Pairs that also meet in an earlier tree are left to that one.
+    """
+    sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in cell.column("items")]
+    own, copies = cell.column("own").to_numpy(), cell.column("copies").to_numpy()
+    low, high, tree = (cell.column(k)[0].as_py() for k in ("low", "high", "tree"))
+    first, second = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    linked, root = np.zeros(len(sets), np.int64), np.arange(len(sets))
+    if not len(first) or not len(second) or len(sets) < 2:
+        return linked, root
+    sizes = np.array([len(s) for s in sets])
+    shared = shared_items(sets, first, second)
+    links = shared / (sizes[first][:, None] + sizes[second] - shared) >= similarity
+    nodes = np.array(cell.column("nodes").to_pylist())
+    for place in nodes[:, :tree].T:
+        links &= place[first][:, None] != place[second]
+    if low == high:
+        np.fill_diagonal(links, False)
+    else:
+        linked[second] = copies[first] @ links
+    linked[first] = links @ copies[second]
+    while True:
+        nearer = root.copy()
+        nearer[first] = np.minimum(nearer[first], np.where(links, root[second], len(sets)).min(axis=1))
+        nearer[second] = np.minimum(nearer[second], np.where(links, root[first][:, None], len(sets)).min(axis=0))
+        nearer = nearer[nearer]
+        if (nearer == root).all():
+            return linked, root
+        root = nearer
+
+
+def verified(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Compare all texts that share a trie node on their whole sets.
+
+    Returns, for each text and node with links, ``content``, ``root`` (a text that links lead
+    to) and ``linked`` (the documents it links to). Pairs never leave the task that compares them.
+    """
+    at = texts.select("content", "size", F.posexplode("nodes").alias("tree", "node"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_BYTES)).cast("int")
+    shared = saved(at.groupBy("node").agg(F.count(F.lit(1)).alias("n"), blocks.alias("blocks"))
+                   .where("n > 1").select("node", "blocks"), "nodes")
+    dealt = (join_lookup(at.drop("size"), shared, "node", F.col("content"), "inner")
+             .withColumn("own", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("content", "tree", "node", "own", F.least("own", "other").alias("low"),
+                     F.greatest("own", "other").alias("high")))
+    sets = rows.where("content is not null").select("content", "items").dropDuplicates(["content"])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in cells(batches):
+            linked, root = links_in_cell(cell, similarity)
+            some, content = np.flatnonzero(linked), cell.column("content").to_numpy()
+            if len(some):
+                yield pa.RecordBatch.from_arrays([pa.array(content[some]), pa.array(content[root[some]]),
+                                                  pa.array(linked[some])], ["content", "root", "linked"])
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts that share a trie node; each text has few, however large a node is."""
-    at = texts.select("content", F.explode("nodes").alias("node"))
-    pick = F.struct(F.xxhash64("content", "node").alias("order"), "content")
-    hubs = saved(at.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(pick)["content"].alias("hub")).where("n > 1"), "nodes")
-    met = join_lookup(at, hubs, "node", F.col("content"), "inner")
-    to_hub = met.where(F.col("n") > SMALL_NODE).select(F.col("content").alias("x"), F.col("hub").alias("y"))
-    small = met.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_list("content").alias("all"))
-    each = (small.select("all", F.explode("all").alias("x")).select("x", F.explode("all").alias("y")))
-    return (to_hub.unionByName(each).where("x <> y")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    return (dealt.join(texts.select("content", "copies", "nodes"), "content").join(sets, "content")
+            .repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
+            .mapInArrow(compare, "content long, root long, linked long"))
 
 
 def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
@@ -103,10 +176,10 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", simi
 
     Two texts link where the Jaccard similarity of their sets of ``words``-word runs is at least
     ``similarity``. Signatures are hung into the tries of an LSH forest; the prefix at which
-    texts meet is shortened until the expected recall is reached; candidates are verified on
+    texts meet is shortened until the expected recall is reached; all that meet are verified on
     their whole sets. Texts with equal sets are joined at once. A class is what links connect;
     ``class_id`` is its smallest id. ``n_links`` counts the documents with an equal set or with a
-    verified link; in a large trie node, texts are verified against one hub per tree.
+    verified link.
 
     Null, empty and blank texts link with nothing. Repeated rows are copies of each other. Other
     columns are ignored.
@@ -115,18 +188,13 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", simi
     rows = saved(signed(plain, words, prefix_length(similarity)), "signatures")
     # copies have the same sets and nodes, so any row stands for all
     texts = saved(rows.where("content is not null").groupBy("content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"), F.first("nodes").alias("nodes")), "texts")
-    sets = rows.where("content is not null").select("content", "items").dropDuplicates(["content"])
-    pairs = saved(candidates(texts), "candidates")
-    for end in ("a", "b"):
-        pairs = join_lookup(pairs, sets.select(F.col("content").alias(end), F.col("items").alias(end + "_items")), end,
-                            F.struct("a", "b"), "inner")
-    links = saved(pairs.where(jaccard("a_items", "b_items") >= similarity).select("a", "b"), "text-links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = (join_lookup(both, texts.select(F.col("content").alias("b"), "copies"), "b", F.col("a"), "inner")
-              .groupBy(F.col("a").alias("content")).agg(F.sum("copies").alias("linked")))
-    facts = saved(texts.drop("nodes").join(linked, "content", "left")
-                  .join(components(links).withColumnRenamed("node", "content"), "content", "left")
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"), F.first("nodes").alias("nodes"),
+        F.first(F.length("items")).alias("size")), "texts")
+    links = saved(verified(rows, texts, similarity), "text-links")
+    joined = components(links.select(F.col("content").alias("a"), F.col("root").alias("b")))
+    facts = saved(texts.select("content", "copies", "least")
+                  .join(links.groupBy("content").agg(F.sum("linked").alias("linked")), "content", "left")
+                  .join(joined.withColumnRenamed("node", "content"), "content", "left")
                   .withColumn("component", F.coalesce("component", "content")), "text-classes")
     least = facts.groupBy("component").agg(F.min("least").alias("class_id"))
     known = (join_lookup(facts, least, "component", F.col("content"))

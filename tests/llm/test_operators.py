@@ -71,6 +71,24 @@ def test_near_texts_match_brute_force(docs, texts):
     assert {r.doc_id for r in rows if r.class_id == 0} == {0, 1, 2}
 
 
+def test_many_near_texts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK", 40)
+    base, rng, rows = prose(120).split(), np.random.default_rng(8), []
+    for _ in range(150):
+        words = list(base)
+        for place in rng.integers(0, 120, rng.integers(0, 4)):
+            words[place] = f"new{rng.integers(1000)}"
+        rows.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in rows]
+    near = np.array([[len(a & b) / len(a | b) >= 0.8 for b in sets] for a in sets])
+    least, before = np.arange(len(rows)), None
+    while before is None or (least != before).any():
+        before, least = least, np.where(near, least, len(rows)).min(axis=1)
+    found = near_text.near_texts(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_links, r.class_id) for r in found} == {
+        i: (int(near[i].sum()) - 1, int(least[i])) for i in range(len(rows))}
+
+
 def test_packing_keeps_every_id_once(docs, texts):
     vocabulary = packing.read_vocabulary()
     plain = Tokenizer.from_str(vocabulary)
