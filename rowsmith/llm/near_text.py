@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -42,12 +43,21 @@ def shingles(words: np.ndarray, n: int = WORDS) -> np.ndarray:
 
 
 def signature(items: np.ndarray, size: int = TREES * DEPTH) -> np.ndarray:
-    rng = np.random.default_rng(11)
-    factors = rng.integers(0, 2 ** 31, size, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = rng.integers(0, 2 ** 32, size, dtype=np.uint32)
+    """The least value of the items under each of ``size`` hash functions."""
+    factors, shifts = hash_functions(size)
     mixed = (items ^ (items >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
     mixed ^= mixed >> np.uint32(12)
-    return np.array([(mixed * a + b).min() for a, b in zip(factors, shifts)], np.uint32)
+    least = np.full(size, np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(mixed), 512):  # small enough for a processor's cache
+        np.minimum(least, (factors * mixed[start:start + 512] + shifts).min(axis=1), out=least)
+    return least
+
+
+@cache
+def hash_functions(size: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(11)
+    factors = rng.integers(0, 2 ** 31, size, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return factors[:, None], rng.integers(0, 2 ** 32, size, dtype=np.uint32)[:, None]
 
 
 def signed(docs: DataFrame, words: int, length: int) -> DataFrame:
