@@ -2,6 +2,11 @@
 reports evaluate no Python, and skew-prone windows are not keyed by the
 series alone."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from rowsmith.operators.sequences import _chunked
 from rowsmith.plans import census, rental, series
 from tests.helpers import sf_dir
 
@@ -26,8 +31,13 @@ def test_reports_stay_in_the_jvm(spark):
 
 def test_series_windows_are_chunked(spark):
     p = plan(series.max_after_zero(spark, sf_dir("sf0.01")))
-    assert "rangepartitioning(series_id" in p
-    assert "_chunk" in p
+    assert re.search(r"Window \[.*\], \[series_id#\d+L?, _chunk#\d+\]", p)
+    # one long series is dealt over the chunks, in order
+    rows = spark.range(5000).selectExpr("7L as s", "id as p")
+    chunks = (_chunked(rows, ["s"], ["p"], 8, None).groupBy("_chunk")
+              .agg(F.min("p").alias("first"), F.max("p").alias("last")).orderBy("_chunk").collect())
+    assert len(chunks) == 8
+    assert all(a.last + 1 == b.first for a, b in zip(chunks, chunks[1:]))
 
 
 def test_leaders_are_cut_before_the_shuffle(spark):
