@@ -118,10 +118,13 @@ def test_encoder_splits_like_the_tokenizer():
         np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in odd]
 
 
-def test_fingerprints_recover_the_share_of_common_paragraphs(docs, texts):
+def test_fingerprints_recover_the_share_of_common_paragraphs(spark, docs, texts):
     rows = fingerprints.edited_likeness(docs.select("doc_id", "text").where("doc_id is not null").dropDuplicates()).collect()
     own = {i: t or "" for i, t in texts if i is not None}
-    split = lambda t: {p for p in re.split(fingerprints.PARAGRAPH_END, t) if p}
+    edits = {i: t[:len(t) - len(t) // 2] + own[(i + 1) % len(own)][:len(t) // 2] for i, t in own.items()}
+    known = spark.createDataFrame([(t,) for t in {*own.values(), *edits.values()}], "text string")
+    parts = {r.text: set(r.parts) for r in known.select("text", fingerprints.parts(known.text).alias("parts")).collect()}
+    split = parts.__getitem__
     assert len(rows) == len(own)
     for r in rows:
         text, following = own[r.doc_id], own[(r.doc_id + 1) % len(own)]
@@ -134,6 +137,26 @@ def test_fingerprints_recover_the_share_of_common_paragraphs(docs, texts):
         assert (r.fingerprint == r.edited_fingerprint) == (text == edited)
 
 
+@pytest.mark.parametrize("start, end", [("No", ". "), ("Да", "! "), ("他", "。")])
+def test_every_sentence_counts_whatever_it_begins_with(spark, start, end):
+    sentences = [[f"{start} {side} {i}" for i in range(10)] for side in "pq"]
+    table = spark.createDataFrame([(i, end.join(s) + end.strip(" ")) for i, s in enumerate(sentences)], "doc_id long, text string")
+    # each half is five sentences, and the edited text has the other's first five
+    assert [r.near_edited for r in fingerprints.edited_likeness(table).collect()] == [pytest.approx(5 / 15)] * 2
+
+
+def test_long_texts_without_sentence_ends_share_their_first_half(spark):
+    # made-up junk: random words, words in repeats, and runs without spaces
+    rng = np.random.default_rng(5)
+    rows = [prose(300, rng), "buy now " * 200, " ".join(w for w in prose(40, rng).split() for _ in range(9)), "x" * 900,
+            "".join(rng.choice(list("天地玄黃宇宙洪荒日月盈昃辰宿列張"), 900)), prose(300, rng).upper()]
+    found = fingerprints.edited_likeness(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert len(found) == len(rows) and all(0 < r.near_edited < 1 for r in found), found
+    table = spark.createDataFrame([(t,) for t in rows[::5]], "text string")
+    for r in table.select("text", fingerprints.parts(table.text).alias("parts")).collect():
+        assert all(p in r.text for p in r.parts) and max(map(len, r.parts)) < 350
+
+
 def test_spread_lines_go_but_for_their_first_document(spark):
     rows = [(i, f"own {i}\n  shared line \nsome", f"s{i}") for i in range(9)] + [(9, "shared line\n\nown 9", None), (10, None, "s1")]
     found = {r.doc_id: (r.text, r.removed_lines) for r in lines.drop_spread_lines(
