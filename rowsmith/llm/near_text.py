@@ -1,4 +1,4 @@
-"""Join near-equal texts by the Jaccard similarity of their word n-grams, with a MinHash LSH forest."""
+"""Join near-equal texts by the Jaccard similarity of their word n-grams, with banded MinHash signatures."""
 
 from __future__ import annotations
 
@@ -185,11 +185,10 @@ def near_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", simi
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 
     Two texts link where the Jaccard similarity of their sets of ``words``-word runs is at least
-    ``similarity``. Signatures are hung into the tries of an LSH forest; the prefix at which
-    texts meet is shortened until the expected recall is reached; all that meet are verified on
-    their whole sets. Texts with equal sets are joined at once. A class is what links connect;
-    ``class_id`` is its smallest id. ``n_links`` counts the documents with an equal set or with a
-    verified link.
+    ``similarity``. MinHash signatures are cut into bands, as long as the expected recall allows;
+    texts that are equal in a band meet, and all that meet are verified on their whole sets. Texts
+    with equal sets are joined at once. A class is what links connect; ``class_id`` is its
+    smallest id. ``n_links`` counts the documents with an equal set or with a verified link.
 
     Null, empty and blank texts link with nothing. Repeated rows are copies of each other. Other
     columns are ignored.
