@@ -27,18 +27,16 @@ PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount
                    "payment_date"]
 
 
-def load_payments(spark: SparkSession, batch: DataFrame, table_path: str,
-                  buckets: int | None = None) -> None:
+def load_payments(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Merge a batch of payments into the payment table, inserting only new ids."""
-    insert_new_keys(spark, batch.select(*PAYMENT_COLUMNS), table_path, "payment_id", buckets)
+    insert_new_keys(spark, batch.select(*PAYMENT_COLUMNS), table_path, "payment_id")
 
 
-def payment_dedup(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                  buckets: int | None = None) -> DataFrame:
+def payment_dedup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Load payments (declared schema) into a clean table without re-delivered
     copies, and return the table."""
     path = table_path or new_work_path(spark, "payment_dedup")
-    load_payments(spark, Tables(spark, data_dir).payment, path, buckets)
+    load_payments(spark, Tables(spark, data_dir).payment, path)
     return read_keyed(spark, path).select(*PAYMENT_COLUMNS)
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsmith.session import new_work_path, path_exists
+from rowsmith.session import new_work_path
 from rowsmith.sources import schemas
-from rowsmith.sources.sinks import read_keyed, upsert_latest
+from rowsmith.sources.sinks import is_keyed_table, read_keyed, upsert_latest
 from rowsmith.sources.tables import stream_source
 
 DAILY_SCHEMA = "payment_day date, payment_count bigint, revenue decimal(22,2)"
@@ -41,11 +41,10 @@ def daily_revenue(payments: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue_stream(spark: SparkSession, feed: DataFrame, table_path: str,
-                               checkpoint: str, buckets: int = 4,
-                               available_now: bool = True) -> StreamingQuery:
+                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         versioned = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        upsert_latest(spark, versioned, table_path, "payment_day", "_batch", buckets)
+        upsert_latest(spark, versioned, table_path, "payment_day", "_batch")
 
     writer = (daily_revenue(feed).writeStream.outputMode("update")
               .foreachBatch(apply).option("checkpointLocation", checkpoint))
@@ -66,7 +65,7 @@ def payment_stream_daily_revenue(spark: SparkSession, data_dir: str,
     feed = read_payment_stream(spark, folder, glob=glob)
     q = start_daily_revenue_stream(spark, feed, f"{base}/daily", f"{base}/checkpoint")
     q.awaitTermination()
-    if not path_exists(spark, f"{base}/daily"):
+    if not is_keyed_table(spark, f"{base}/daily"):
         return spark.createDataFrame([], DAILY_SCHEMA)
     return read_daily_revenue(spark, f"{base}/daily")
 

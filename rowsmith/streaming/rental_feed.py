@@ -1,6 +1,6 @@
 """The rental feed as a stream: current-state table and open rentals per store.
 
-Each micro-batch is merged into the bucketed current-state table with
+Each micro-batch is merged into the current-state table with
 ``upsert_latest`` (latest version per rental wins). Spark's ``foreachBatch``
 may re-run a batch after a restart; the merge is idempotent, so the table
 ends up as if every batch were applied once.
@@ -24,7 +24,7 @@ from rowsmith.plans.rental_state import RENTAL_COLUMNS, merge_rental_feed
 from rowsmith.session import new_work_path, path_exists
 from rowsmith.sources import schemas
 from rowsmith.sources.tables import Tables, stream_source
-from rowsmith.sources.sinks import BUCKET, read_keyed, table_buckets, with_bucket
+from rowsmith.sources.sinks import is_keyed_table, read_keyed
 
 STORE_COUNTS_SCHEMA = "store_id int, open_rentals bigint, rentals bigint"
 
@@ -63,18 +63,13 @@ def latest_store_counts(spark: SparkSession, counts_path: str,
 
 
 def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str,
-                         counts_path: str, inventory: DataFrame, batch_id: int,
-                         buckets: int | None) -> None:
+                         counts_path: str, inventory: DataFrame, batch_id: int) -> None:
     version = f"{counts_path}/batch={batch_id}"
     if path_exists(spark, f"{version}/_SUCCESS"):
         return
     cols = RENTAL_COLUMNS
-    if path_exists(spark, state_path):
-        buckets = table_buckets(spark, state_path, buckets)
-        touched = [r[0] for r in with_bucket(latest, "rental_id", buckets)
-                   .select(BUCKET).distinct().collect()]
-        old = (spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
-               .select(*cols).join(latest.select("rental_id"), "rental_id", "left_semi"))
+    if is_keyed_table(spark, state_path):
+        old = read_keyed(spark, state_path).select(*cols).join(latest.select("rental_id"), "rental_id", "left_semi")
     else:
         old = spark.createDataFrame([], latest.select(*cols).schema)
     new = latest_versions(old.unionByName(latest.select(*cols)), "rental_id", "last_update")
@@ -96,8 +91,7 @@ def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str
 
 def start_rental_feed_stream(spark: SparkSession, feed: DataFrame, state_path: str,
                              checkpoint: str, inventory: DataFrame | None = None,
-                             counts_path: str | None = None, buckets: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             counts_path: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream that maintains the current-state table (and, given
     ``inventory`` and ``counts_path``, open rentals per store)."""
 
@@ -108,8 +102,8 @@ def start_rental_feed_stream(spark: SparkSession, feed: DataFrame, state_path: s
         try:
             if inventory is not None and counts_path is not None:
                 _update_store_counts(spark, latest, state_path, counts_path, inventory,
-                                     batch_id, buckets)
-            merge_rental_feed(spark, latest, state_path, buckets)
+                                     batch_id)
+            merge_rental_feed(spark, latest, state_path)
         finally:
             latest.unpersist()
 
@@ -126,7 +120,7 @@ def rental_stream_current_state(spark: SparkSession, data_dir: str,
     feed = read_rental_stream(spark, folder, glob=glob)
     q = start_rental_feed_stream(spark, feed, f"{base}/state", f"{base}/checkpoint")
     q.awaitTermination()
-    if not path_exists(spark, f"{base}/state"):
+    if not is_keyed_table(spark, f"{base}/state"):
         return spark.createDataFrame([], schemas.RENTAL)
     return read_keyed(spark, f"{base}/state").select(*RENTAL_COLUMNS)
 

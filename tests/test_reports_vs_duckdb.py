@@ -3,7 +3,7 @@ same column names and types) as DuckDB on the same tables."""
 
 import pytest
 
-from rowsmith.plans import arrays, census, distribution, payments, rental, rental_state, series
+from rowsmith.plans import arrays, census, distribution, payments, rental, rental_history, rental_state, series
 from rowsmith.streaming import payments as payment_stream
 from rowsmith.streaming import rental_feed
 from tests.helpers import assert_same_rows, duck, sf_dir
@@ -58,6 +58,7 @@ CASES = [
     (arrays.cartesian_product, arrays.CARTESIAN_PRODUCT_SQL),
     (arrays.pairwise_distances, arrays.PAIRWISE_DISTANCES_SQL),
     (rental_state.rental_current_state, rental_state.CURRENT_STATE_SQL),
+    (rental_history.rental_version_history, rental_history.VERSION_HISTORY_SQL),
     (rental_state.rental_open_rentals, rental_state.OPEN_RENTALS_SQL),
     (rental_state.rental_bad_returns, rental_state.BAD_RETURNS_SQL),
     (rental_state.rental_integrity_report, rental_state.INTEGRITY_REPORT_SQL),
