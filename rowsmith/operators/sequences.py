@@ -142,6 +142,14 @@ def with_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.withColumn(run_col, run.cast("bigint")).select(*out, run_col)
 
 
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], position_col: str = "position",
+                  chunks: int | None = None) -> DataFrame:
+    """Adds ``position_col``: the row's 0-based place in its series. ``order`` must have no ties."""
+    # a null is a run of its own, so the runs of a column of nulls number the rows
+    alone = df.withColumn("_none", F.lit(None).cast("int"))
+    return with_runs(alone, keys, order, "_none", position_col, chunks).drop("_none")
+
+
 def zero_first_max(df: DataFrame, keys: Sequence[str], pos: str, value: str) -> DataFrame:
     """Sets to 0 only the first row (smallest ``pos``) holding its series'
     maximum of ``value``; every other row, later equal maxima included, keeps

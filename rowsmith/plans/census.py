@@ -527,3 +527,36 @@ SELECT row_id, workclass, CASE
          WHEN workclass IN ('Self-employed', 'Self-employed-inc') THEN 'self-employed' END AS sector
 FROM census
 """
+
+
+def census_population_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated people, share of high earners and median age per education level.
+
+    Each row stands for ``fnlwgt`` people. Weights are summed per level and age before anything is
+    ordered, so the cumulative weights run over a few hundred rows however long the census is.
+    """
+    rows = _census(spark, data_dir).where((F.col("fnlwgt") > 0) & F.col("education").isNotNull())
+    by_age = rows.groupBy("education", "age").agg(
+        F.sum("fnlwgt").alias("people"), F.sum(F.when(_is_high(), F.col("fnlwgt")).otherwise(0)).alias("high"))
+    of_known_age = F.when(F.col("age").isNotNull(), F.col("people"))
+    level = Window.partitionBy("education")
+    by_age = by_age.select(
+        "*", F.sum(of_known_age).over(level).alias("_known"), F.sum(of_known_age).over(
+            level.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_so_far"))
+    return by_age.groupBy("education").agg(
+        F.sum("people").alias("people"),
+        (F.sum("high").cast("double") / F.sum("people")).alias("high_share"),
+        F.min(F.when(F.col("_so_far") * 2 >= F.col("_known"), F.col("age"))).alias("median_age"))
+
+
+POPULATION_BY_EDUCATION_SQL = """
+WITH c AS (SELECT * FROM census WHERE fnlwgt > 0 AND education IS NOT NULL),
+run AS (SELECT education, age, sum(fnlwgt) OVER (PARTITION BY education ORDER BY age) AS so_far,
+               sum(fnlwgt) OVER (PARTITION BY education) AS known
+        FROM c WHERE age IS NOT NULL),
+med AS (SELECT education, min(age) AS median_age FROM run WHERE 2 * so_far >= known GROUP BY education)
+SELECT c.education, CAST(sum(fnlwgt) AS BIGINT) AS people,
+       sum(CASE WHEN salary = '>50K' THEN fnlwgt ELSE 0 END) / sum(fnlwgt) AS high_share,
+       any_value(median_age) AS median_age
+FROM c LEFT JOIN med ON med.education = c.education GROUP BY c.education
+"""

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events",
-    "embeddings", "category", "film", "film_category", "actor", "film_actor", "inventory",
+    "embeddings", "category", "film", "film_category", "film_rental_terms", "actor", "film_actor", "inventory",
     "city", "address", "rental_customer", "rental", "payment", "census",
 ]
 
@@ -73,7 +73,7 @@ def assert_same_rows(df, con, sql: str, places: int = 6):
 
 _DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
                "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
-               "FLOAT": "float"}
+               "FLOAT": "float", "VARCHAR[]": "array<string>"}
 
 
 def duck_schema(con, sql: str):

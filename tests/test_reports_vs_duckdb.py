@@ -3,7 +3,8 @@ same column names and types) as DuckDB on the same tables."""
 
 import pytest
 
-from rowsmith.plans import arrays, census, distribution, payments, rental, rental_history, rental_state, series
+from rowsmith.plans import (arrays, census, distribution, payments, rental, rental_activity, rental_history,
+                            rental_state, rental_wide, series)
 from rowsmith.streaming import payments as payment_stream
 from rowsmith.streaming import rental_feed
 from tests.helpers import assert_same_rows, duck, sf_dir
@@ -43,6 +44,7 @@ CASES = [
     (census.census_capital_net_by_education, census.CAPITAL_NET_BY_EDUCATION_SQL),
     (census.census_pay_gap_by_occupation, census.PAY_GAP_BY_OCCUPATION_SQL),
     (census.census_sector_labels, census.SECTOR_LABELS_SQL),
+    (census.census_population_by_education, census.POPULATION_BY_EDUCATION_SQL),
     (series.negate_between, series.NEGATE_BETWEEN_SQL),
     (series.replace_first_max, series.REPLACE_FIRST_MAX_SQL),
     (series.max_after_zero, series.MAX_AFTER_ZERO_SQL),
@@ -59,6 +61,10 @@ CASES = [
     (arrays.pairwise_distances, arrays.PAIRWISE_DISTANCES_SQL),
     (rental_state.rental_current_state, rental_state.CURRENT_STATE_SQL),
     (rental_history.rental_version_history, rental_history.VERSION_HISTORY_SQL),
+    (rental_wide.rental_report_table, rental_wide.REPORT_TABLE_SQL),
+    (rental_activity.rental_daily_out_by_store, rental_activity.DAILY_OUT_SQL),
+    (rental_activity.rental_cohort_retention, rental_activity.COHORT_RETENTION_SQL),
+    (rental_activity.rental_late_returns_by_store, rental_activity.LATE_RETURNS_SQL),
     (rental_state.rental_open_rentals, rental_state.OPEN_RENTALS_SQL),
     (rental_state.rental_bad_returns, rental_state.BAD_RETURNS_SQL),
     (rental_state.rental_integrity_report, rental_state.INTEGRITY_REPORT_SQL),
