@@ -50,3 +50,14 @@ def test_numeric_vectors_positions_and_padding(spark, scratch):
     want = [("G", 0, 1.5)] + [("PG-13", i, float(v)) for i, v in
                               enumerate([50, 70, 80, 90, 100, 110, 120])]
     assert got == sorted(want)
+
+
+def test_long_number_file_is_read_in_parts(spark, scratch):
+    with open(os.path.join(scratch, "long.txt"), "w") as fh:
+        fh.write(" ,".join(str(k * 7) for k in range(20_000)) + ", ,5\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = read_numeric_vectors(spark, scratch, suffix=".txt").orderBy("pos").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in got] == [("long", k, k * 7.0) for k in range(20_000)] + [("long", 20_001, 5.0)]
