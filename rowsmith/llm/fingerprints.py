@@ -91,25 +91,24 @@ def sketch(sets: DataFrame, keys: list[str], cells: Column) -> DataFrame:
 
 
 def peel(difference: DataFrame, keys: list[str], cells: Column) -> DataFrame:
-    """Recover the digests from subtracted sketches (``cell``, ``n``, ``sum``).
+    """Recover the digests from subtracted sketches (``cell``, ``n``, ``sum``), and count them.
 
-    ``keys`` hold what ``cells`` is made of. Returns rows of ``keys`` with ``found``, a recovered digest, and its side ``n`` (1 or -1), or
-    with a null ``found`` for each cell that could not be emptied.
+    ``keys`` hold what ``cells`` is made of. Returns a row of ``keys`` for each cell that could not
+    be emptied, and one with ``cell`` -1 and the number of recovered digests, ``n``, if there are any.
     """
-    state = difference.where("n <> 0 or sum <> 0").select(*keys, "cell", F.lit(None).cast("long").alias("found"), "n", "sum")
+    state = difference.where("n <> 0 or sum <> 0").select(*keys, "cell", "n", "sum")
     for table in [*range(TABLES)] * SWEEPS:
         # a digest has one cell in this table, so it is taken out of the others once
-        single = (F.col("found").isNull() & (F.abs("n") == 1) & (with_check(F.col("sum")) == F.col("sum"))
+        single = ((F.col("cell") >= 0) & (F.abs("n") == 1) & (with_check(F.col("sum")) == F.col("sum"))
                   & (cell_of(F.col("sum"), table, cells) == F.col("cell")))
-        row = lambda cell, found, n, digest: F.struct(
-            cell.cast("int").alias("cell"), found.cast("long").alias("found"), n.cast("long").alias("n"), digest.alias("sum"))
-        others = [row(cell_of(F.col("sum"), t, cells), F.lit(None), -F.col("n"), F.col("sum")) for t in range(TABLES) if t != table]
-        taken = F.array(row(F.lit(-1), F.col("sum"), F.col("n"), F.lit(0).cast("long")), *others)
-        same = F.array(row(F.col("cell"), F.col("found"), F.col("n"), F.col("sum")))
+        row = lambda cell, n, digest: F.struct(cell.cast("int").alias("cell"), n.cast("long").alias("n"), digest.alias("sum"))
+        others = [row(cell_of(F.col("sum"), t, cells), -F.col("n"), F.col("sum")) for t in range(TABLES) if t != table]
+        taken = F.array(row(F.lit(-1), F.lit(1), F.lit(0).cast("long")), *others)
+        same = F.array(row(F.col("cell"), F.col("n"), F.col("sum")))
         state = (state.select(*keys, F.explode(F.when(single, taken).otherwise(same)).alias("row")).select(*keys, "row.*")
-                 .groupBy(*keys, "cell", "found").agg(F.sum("n").alias("n"), F.bit_xor("sum").alias("sum"))
-                 .where("found is not null or n <> 0 or sum <> 0"))
-    return state.select(*keys, "found", "n")
+                 .groupBy(*keys, "cell").agg(F.sum("n").alias("n"), F.bit_xor("sum").alias("sum"))
+                 .where("n <> 0 or sum <> 0"))
+    return state.select(*keys, "cell", "n")
 
 
 def differences(texts: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
@@ -139,7 +138,8 @@ def differences(texts: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
                       .groupBy("key", "cells", F.col("as.pair").alias("pair"), "cell")
                       .agg(F.sum(F.col("n") * F.col("as.sign")).alias("n"), F.bit_xor("sum").alias("sum")))
         found = saved(peel(subtracted, ["key", "cells", "pair"], cells).groupBy("key", "pair")
-                      .agg(F.count("found").alias("differing"), F.count_if(F.col("found").isNull()).alias("stuck")), "peeled")
+                      .agg(F.coalesce(F.max(F.when(F.col("cell") < 0, F.col("n"))), F.lit(0)).alias("differing"),
+                           F.count_if(F.col("cell") >= 0).alias("stuck")), "peeled")
         settled.append(found.where("stuck = 0").select("key", "pair", "differing"))
         failed = found.where("stuck > 0")
         if failed.isEmpty():
