@@ -150,6 +150,20 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], posi
     return with_runs(alone, keys, order, "_none", position_col, chunks).drop("_none")
 
 
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                       total_col: str = "total", chunks: int | None = None) -> DataFrame:
+    """Adds ``total_col``: the sum of ``value`` over the series up to and including the row.
+    ``order`` must have no ties."""
+    rows = _chunked(df, keys, order, chunks, None)
+    own = F.sum(value).over(_local_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # only a chunk's first series can have rows in earlier chunks, so this has a row per chunk at most
+    carried = (rows.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_sum"))
+               .withColumn("_carried", F.sum("_sum").over(earlier)).where(F.col("_carried").isNotNull()).drop("_sum"))
+    return (rows.withColumn("_own", own).join(F.broadcast(carried), [*keys, "_chunk"], "left")
+            .select(*df.columns, (F.col("_own") + F.coalesce("_carried", F.lit(0))).alias(total_col)))
+
+
 def zero_first_max(df: DataFrame, keys: Sequence[str], pos: str, value: str) -> DataFrame:
     """Sets to 0 only the first row (smallest ``pos``) holding its series'
     maximum of ``value``; every other row, later equal maxima included, keeps

@@ -48,18 +48,22 @@ def _store_contrib(rows: DataFrame, inventory: DataFrame) -> DataFrame:
                      F.count(F.lit(1)).alias("rentals")))
 
 
-def latest_store_counts(spark: SparkSession, counts_path: str,
-                        before: int | None = None) -> DataFrame:
-    """The newest committed version (optionally older than batch ``before``)."""
-    if not path_exists(spark, counts_path):
-        return spark.createDataFrame([], STORE_COUNTS_SCHEMA)
-    versions = spark.read.parquet(counts_path)
+def latest_totals(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The totals written by the newest batch (optionally one older than batch ``before``)."""
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, path):
+        return empty
+    versions = spark.read.parquet(path)
     if before is not None:
         versions = versions.where(F.col("batch") < before)
     newest = versions.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], STORE_COUNTS_SCHEMA)
-    return versions.where(F.col("batch") == newest).select("store_id", "open_rentals", "rentals")
+    return empty if newest is None else versions.where(F.col("batch") == newest).select(*empty.columns)
+
+
+def latest_store_counts(spark: SparkSession, counts_path: str,
+                        before: int | None = None) -> DataFrame:
+    """Open and all rentals per store after the newest batch (optionally one older than ``before``)."""
+    return latest_totals(spark, counts_path, STORE_COUNTS_SCHEMA, before)
 
 
 def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str,

@@ -3,10 +3,10 @@ same column names and types) as DuckDB on the same tables."""
 
 import pytest
 
-from rowsmith.plans import (arrays, census, distribution, payments, rental, rental_activity, rental_history,
-                            rental_state, rental_wide, series)
+from rowsmith.plans import (arrays, census, census_groups, customer_value, distribution, payments, rental,
+                            rental_activity, rental_history, rental_state, rental_wide, series)
 from rowsmith.streaming import payments as payment_stream
-from rowsmith.streaming import rental_feed
+from rowsmith.streaming import rental_feed, store_revenue
 from tests.helpers import assert_same_rows, duck, sf_dir
 
 CASES = [
@@ -65,6 +65,10 @@ CASES = [
     (rental_activity.rental_daily_out_by_store, rental_activity.DAILY_OUT_SQL),
     (rental_activity.rental_cohort_retention, rental_activity.COHORT_RETENTION_SQL),
     (rental_activity.rental_late_returns_by_store, rental_activity.LATE_RETURNS_SQL),
+    (census_groups.census_income_groups, census_groups.INCOME_GROUPS_SQL),
+    (customer_value.customer_value_scores, customer_value.CUSTOMER_VALUE_SQL),
+    (rental_history.rental_month_end_restated, rental_history.MONTH_END_RESTATED_SQL),
+    (store_revenue.payment_stream_revenue_by_store, store_revenue.REVENUE_BY_STORE_SQL),
     (rental_state.rental_open_rentals, rental_state.OPEN_RENTALS_SQL),
     (rental_state.rental_bad_returns, rental_state.BAD_RETURNS_SQL),
     (rental_state.rental_integrity_report, rental_state.INTEGRITY_REPORT_SQL),
