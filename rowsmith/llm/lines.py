@@ -13,6 +13,8 @@ from rowsmith.sources.tables import read_table
 MIN_SITES = 10
 #: Estimates within this share of the threshold are replaced by exact counts.
 MARGIN = 0.2
+#: Characters that count as white space at the ends of a line.
+BLANKS = " \t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 @F.pandas_udf(StringType())
@@ -62,7 +64,7 @@ def drop_spread_lines(docs: DataFrame, text: str = "text", site: str = "source",
         docs.select(F.struct(column(docs, doc_id).alias("id"), row.alias("key")).alias("row"),
                     F.coalesce(F.concat(F.lit("="), column(docs, site).cast("string")), F.lit("")).alias("site"),
                     F.posexplode(F.split(column(docs, text), "\n")).alias("pos", "line"))
-        .withColumn("line", F.trim("line")).where("line <> ''")
+        .withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line <> ''")
         .withColumn("line", F.unhex(F.md5("line"))), "lines")
     spread = saved(spread_lines(lines, min_sites), "spread-lines")
     cuts = (join_lookup(lines.select("line", "row", "pos"), spread, "line", F.col("row"), "inner")

@@ -71,8 +71,13 @@ class ByteNetwork:
 
     def fit(self, texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12, rate: float = 0.01,
             seed: int = 7) -> ByteNetwork:
-        """Adam on the log loss, 32 texts at a time; the same rows give the same network."""
+        """Adam on the log loss, 32 texts at a time; the same rows give the same network.
+
+        Without any text there is no reason to reject one: the network then scores every text 1.
+        """
         rng, y_all = np.random.default_rng(seed), np.asarray(labels, np.float32)
+        if not len(texts):
+            self.out = np.append(np.zeros(2 * FILTERS, np.float32), np.float32(30))
         chunked = [chunks_of(t) for t in texts]
         weights = [self.tables, self.bias, self.out]
         first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -110,8 +115,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: st
 
     ``labels`` has ``doc_id`` and ``label`` (1 or 0; other rows are ignored). At most
     ``max_labelled`` of its rows are used, in order of their ids' hashes, and none with a text
-    over ``max_bytes``, so that what the driver holds is bounded. Without any labelled text the
-    network is untrained.
+    over ``max_bytes``, so that what the driver holds is bounded. Without any labelled text all
+    texts score 1.
     """
     chosen = (labels.where(column(labels, label).isin(0, 1))
               .select(column(labels, doc_id).alias("id"), column(labels, label).cast("int").alias("label"))

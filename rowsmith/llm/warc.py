@@ -72,29 +72,35 @@ def stored_payloads(spark: SparkSession, path: str) -> DataFrame:
     return stored.withColumn("payload", F.when(intact, F.col("payload")).otherwise(damaged))
 
 
+def header_field(name: str, pattern: str = r"([^\r]*)") -> Column:
+    return F.regexp_extract("header", rf"\r\n{name}: {pattern}\r\n", 1)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every original record: ``header``, ``payload`` and the whole ``record`` as bytes.
 
     A revisit gets the payload it refers to in ``payload``; its ``record`` has none, as written.
+    Reading fails where a payload does not have the digest, or a body the length, that its
+    header states.
     """
     heads = spark.read.parquet(f"{path}/headers")
     joined = join_lookup(heads, stored_payloads(spark, path), "content", F.col("header"), "inner")
-    body = F.when(F.col("header").contains("\r\nWARC-Type: revisit\r\n"), F.lit(b"")).otherwise(F.col("payload"))
-    return joined.select("header", "payload",
+    body = F.when(header_field("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
+    fits = ((header_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), base32_sha1(F.col("payload"))))
+            & (header_field("Content-Length") == (F.octet_length(body) + len(HTTP_HEAD)).cast("string")))
+    wrong = F.raise_error(F.concat(F.lit("header and payload differ: "), "header")).cast("binary")
+    return joined.select("header", F.when(fits, F.col("payload")).otherwise(wrong).alias("payload"),
                          F.concat(F.col("header").cast("binary"), body, F.lit(b"\r\n\r\n")).alias("record"))
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and read back each record's type, payload digest and reference."""
+    """Archive all pages, rebuild every record, and tell its type, payload and reference."""
     path = new_work_path(spark, "warc")
     write_archive(read_table(spark, data_dir, "pages"), path)
     fs, folder = hadoop_path(spark, path)
     fs.deleteOnExit(folder)
-    facts = stored_payloads(spark, path).select("content", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                                                base32_sha1(F.col("payload")).alias("payload_digest"))
-    field = lambda pattern: F.regexp_extract("header", pattern, 1)
-    heads = spark.read.parquet(f"{path}/headers")
-    page = lambda name: F.nullif(field(rf"\r\n{name}: <urn:page:(-?\d*)>\r\n"), F.lit("")).cast("long")
-    return (join_lookup(heads, facts, "content", F.col("header"), "inner")
-            .select(page("WARC-Record-ID").alias("page_id"), "payload_bytes", "payload_digest",
-                    field(r"\r\nWARC-Type: (\w+)\r\n").alias("record_type"), page("WARC-Refers-To").alias("refers_to")))
+    page = lambda name: F.nullif(header_field(name, r"<urn:page:(-?\d*)>"), F.lit("")).cast("long")
+    return read_records(spark, path).select(
+        page("WARC-Record-ID").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.substring(header_field("WARC-Payload-Digest"), 6, 32).alias("payload_digest"),
+        header_field("WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))

@@ -1,5 +1,6 @@
 """Training-data operators against brute force and exact round trips, on small made-up rows."""
 
+import base64
 import hashlib
 import os
 import re
@@ -7,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowsmith.llm import (embeddings, fingerprints, lines, mixing, near_text, packing, quality,
@@ -165,6 +167,13 @@ def test_spread_lines_go_but_for_their_first_document(spark):
     assert found[9] == ("\nown 9", 1) and found[10] == (None, 0)
 
 
+def test_white_space_at_line_ends_does_not_tell_lines_apart(spark):
+    ends = ["", "\r", "\t", "\u00a0 ", "\u3000"]
+    rows = [(i, f"{ends[i % 5]}shared line{ends[i % 4]}\nown {i}", f"s{i}") for i in range(12)]
+    found = lines.drop_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r.text for r in found.where("removed_lines = 1").collect()) == sorted(f"own {i}" for i in range(1, 12))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(5 + i % 9), ("b", "a", None)[i % 3]) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -188,6 +197,31 @@ def test_archive_round_trip(spark, scratch):
     assert bytes(records["5"].record).endswith(b"\r\n\r\nsame\r\n\r\n")
 
 
+def test_page_records_match_plain_python(spark, scratch):
+    # made-up pages: equal payloads, empty ones and a null
+    htmls = {3: "a", 1: "a", 9: "é" * 50, 4: "é" * 50, 7: "", 2: None, 5: "b"}
+    pages = spark.createDataFrame([(i, "http://x/", h) for i, h in htmls.items()], "page_id long, url string, html string")
+    pages.write.parquet(os.path.join(scratch, "pages.parquet"))
+    got = {r.page_id: tuple(r)[1:] for r in warc.page_records(spark, scratch).collect()}
+    last = {}
+    for i, h in sorted(htmls.items()):
+        last[h or ""] = i
+    for i, h in htmls.items():
+        data, response = (h or "").encode(), last[h or ""]
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        assert got[i] == (len(data), digest, *(("response", None) if i == response else ("revisit", response)))
+
+
+def test_header_that_does_not_fit_its_payload_is_noticed(spark, scratch):
+    path = os.path.join(scratch, "archive")
+    warc.write_archive(spark.createDataFrame([(1, "u", "abc")], "page_id long, url string, html string"), path)
+    heads = spark.read.parquet(path + "/headers").withColumn("header", F.replace("header", F.lit("Length: "), F.lit("Length: 1")))
+    heads = spark.createDataFrame(heads.collect(), heads.schema)
+    heads.write.mode("overwrite").parquet(path + "/headers")
+    with pytest.raises(Exception, match="header and payload differ"):
+        warc.read_records(spark, path).collect()
+
+
 def test_embedding_links_match_brute_force(spark):
     centres = RNG.normal(size=(40, 16))
     vectors = [(centres[i % 40] + RNG.normal(0, 0.13, 16)).astype(np.float32).tolist() for i in range(400)]
@@ -230,6 +264,11 @@ def test_quality_on_held_out_texts(spark, docs):
         zlib.crc32(str(i).encode() if i is not None else b"") % 4 == 2 for i, in docs.select("doc_id").collect())
 
 
+def test_without_labels_no_text_is_rejected(spark, docs):
+    network = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert quality.with_quality(docs, network).where("_score >= 0.999").count() == docs.count()
+
+
 @pytest.mark.parametrize("work", [
     repeats.remove_repeats, near_text.near_texts, lines.drop_spread_lines, mixing.mix,
     fingerprints.edited_likeness, lambda d: packing.pack(d, packing.read_vocabulary())])
