@@ -1,17 +1 @@
 """Column expressions shared by the reports."""
-
-from rowsmith.functions.expressions import (
-    AGE_GROUP_EDGES,
-    AGE_GROUP_LABELS,
-    bin_label,
-    bin_ordinal,
-    count_where,
-    flag_in_list,
-    hours_between,
-    micros_between,
-    micros_to_hours,
-    percent_where,
-    relabel,
-    round_half_even,
-    safe_floor,
-)

@@ -18,7 +18,8 @@ from rowsmith.operators.matrices import (
 )
 from rowsmith.operators.relational import keep_first
 from rowsmith.operators.sequences import with_previous, with_runs, zero_first_max
-from rowsmith.operators.statistics import exact_quantiles, first_index_above
+from rowsmith.operators.statistics import exact_quantiles
+from rowsmith.plans import distribution, series
 
 
 def series_df(spark, values, sid=1):
@@ -59,9 +60,12 @@ def test_run_length_encode(spark):
     assert [(r.v, r.n) for r in got] == [(2, 3), (3, 3), (5, 1)]
 
 
-def test_negate_between():
-    vals = [3, 4, 7, 8, 0]
-    assert [-v if 3 < v < 8 else v for v in vals] == [3, -4, -7, 8, 0]
+def test_negate_between(spark, scratch):
+    values = [3, 4, 7, 8, 0, None, -5]
+    rows = [(k, 1, None if v is None else v * 10.0 + 9.5) for k, v in enumerate(values)] + [(99, None, 50.0)]
+    spark.createDataFrame(rows, "event_id long, user_id long, value double").write.parquet(f"{scratch}/events.parquet")
+    got = series.negate_between(spark, scratch).orderBy("pos").collect()
+    assert [r.value for r in got] == [3, -4, -7, 8, 0, None, -5]
 
 
 def test_replace_first_max(spark):
@@ -108,11 +112,10 @@ def test_containment_pattern_table_matches_inline(spark):
 
 
 def test_filter_nonconstant_rows(spark):
-    rows = [[1, 2, 3], [4, 4, 4], [5, 6, 5], [7, 7, 8], [9, 9, 9], [1, 2, 1], [3, 3, 3],
-            [4, 5, 6], [7, 7, 7], [8, 9, 10]]
-    df = rows_df(spark, rows)
-    assert sorted(r.row_id for r in df.where(nonconstant(F.col("vals"))).collect()) == \
-        [0, 2, 3, 5, 7, 9]
+    kept = [[0, 1], [2, 2, 2, 5], [None, 6, 8], [-1, 1, None]]
+    dropped = [[4, 4], [9], [], [None, None], [3, None, 3]]
+    df = rows_df(spark, kept + dropped)
+    assert sorted(r.row_id for r in df.where(nonconstant(F.col("vals"))).collect()) == [0, 1, 2, 3]
 
 
 def test_distinct_keep_first(spark):
@@ -140,21 +143,16 @@ def test_pairwise_distances(spark):
 CALORIES = {50: 3, 70: 2, 80: 1, 90: 7, 100: 17, 110: 29, 120: 10, 130: 2, 140: 3, 150: 2, 160: 1}
 
 
-def test_distribution_example(spark):
-    vals = [float(v) for v, n in CALORIES.items() for _ in range(n)]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    pcts = [p / 100.0 for p in range(1, 101)]
-    r = df.agg(F.avg("v").alias("mean"), F.percentile("v", 0.5).alias("median"),
-               F.percentile("v", pcts).alias("p"), F.stddev_samp("v").alias("std"),
-               (F.count_if(F.col("v") > 60) * 100.0 / F.count("*")).alias("above"),
-               F.percentile("v", [p / 10 for p in range(11)]).alias("dec"),
-               ).select("*", first_index_above(F.col("p"), 60).alias("first")).collect()[0]
-    assert r.mean == pytest.approx(106.883117, abs=1e-6)
-    assert r.median == 110
-    assert r.first == 4
-    assert r.above == pytest.approx(96.103896, abs=1e-6)
-    assert r.std == pytest.approx(19.484119, abs=1e-6)
-    assert r.dec == pytest.approx([50, 90, 100, 100, 110, 110, 110, 110, 120, 124, 160])
+def test_distribution_example(spark, scratch):
+    lengths = [v for v, n in CALORIES.items() for _ in range(n)] + [None]
+    spark.createDataFrame([(k, v) for k, v in enumerate(lengths)], "film_id long, length int").write.parquet(
+        f"{scratch}/film.parquet")
+    r = distribution.distribution_vs_threshold(spark, scratch).first()
+    assert (r.n, r.median, r.first_percentile_above) == (77, 110, 4)
+    assert r.mean == pytest.approx(106.883117, abs=1e-6) and r.mean_gap == pytest.approx(46.883117, abs=1e-6)
+    assert r.pct_above == pytest.approx(96.103896, abs=1e-6) and r.std == pytest.approx(19.484119, abs=1e-6)
+    deciles = distribution.film_length_deciles(spark, scratch).orderBy("p").collect()
+    assert [d.value for d in deciles] == pytest.approx([50, 90, 100, 100, 110, 110, 110, 110, 120, 124, 160])
 
 
 def test_exact_quantiles_example(spark):

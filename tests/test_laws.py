@@ -78,10 +78,9 @@ def test_cells_collect_back_to_rows(spark, d):
     cells = arrays.matrix_to_cells(spark, d)
     back = cells_to_rows(cells)
     view = arrays.matrix_view(Tables(spark, d).orders)
-    diff = back.join(view, "row_id", "full").where(
-        ~F.coalesce(back["vals"] == view["vals"], F.lit(False)))
-    # rows holding NULL elements compare as NULL; compare them as strings
-    assert diff.where(F.to_json(back["vals"]) != F.to_json(view["vals"])).count() == 0
+    # every row has cells, so every row must come back as it was
+    assert view.count() > 0 and back.count() == view.count()
+    assert back.select("row_id", "vals").exceptAll(view.select("row_id", "vals")).isEmpty()
 
 
 def test_deciles_never_decrease(spark, d):
