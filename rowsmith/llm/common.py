@@ -24,6 +24,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders of tables that ``saved`` wrote, once nothing will read them again."""
+    for table in tables:
+        for file in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            fs, folder = hadoop_path(table.sparkSession, file)
+            fs.delete(folder, True)
+
+
 def fresh_name(df: DataFrame, base: str) -> str:
     """A column name that ``df`` does not hold, whatever its letter case."""
     taken = {c.lower() for c in df.columns}

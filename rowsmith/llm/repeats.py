@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common import column, join_lookup, saved
+from rowsmith.llm.common import column, discard, join_lookup, saved
 from rowsmith.sources.tables import read_table
 
 LENGTH, RUN = 200, 64
+#: Windows whose anchors lie equally far from their starts, but for so many bytes, are first compared together.
+BLOCK = 16
 #: Longer texts are read in parts that overlap by a window.
 PART = 1 << 22
 
@@ -71,6 +73,24 @@ def stretches(data: bytes, length: int, run: int) -> Iterator[tuple[int, np.ndar
         yield begin, first, last, hashes.of(at, at + run), hashes.of(first, last + length)
 
 
+def common_cores(data: bytes, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of a stretch's windows, by their distance from the anchor, and what a block's windows share.
+
+    ``data`` holds the windows of one stretch. Returns each block's first window, the one after its
+    last, and the hash of the bytes that all windows of such a block have in common, whether or
+    not the stretch holds them all. Equal windows have equal anchors at equal distances, so a
+    window can only recur if its block's core does.
+    """
+    hashes, places = Hashes(data), np.arange(len(data) - run + 1)
+    anchor = int(first_smallest(hashes.of(places, places + run), length - run + 1)[0])
+    back = np.arange(0, length - run + 1, BLOCK)  # the least distance of each block's windows
+    least = anchor - np.minimum(back + BLOCK - 1, length - run)
+    most = anchor - back
+    begin, end = np.maximum(least, 0), np.minimum(most + 1, len(data) - length + 1)
+    some = begin < end
+    return begin[some], end[some], hashes.of(np.maximum(most[some], 0), np.minimum(least[some] + length, len(data)))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
                    run: int = RUN) -> DataFrame:
     """One row per document: ``doc_id``, ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
@@ -95,32 +115,60 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = saved(rows.select("key", "data").mapInArrow(scan, "key long, first long, last long, anchor long, whole long"), "stretches")
     alike = saved(found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "last")).alias("one")),
                   "stretch-groups")
-    repeated = alike.where("n > 1").select("whole", F.lit(True).alias("again")).distinct()
-    covered = (join_lookup(found.select("key", "first", "last", "whole"), repeated, "whole", F.struct("key", "first"), "inner")
-               .select("key", "first", (F.col("last") + length).alias("end")))
+    # equal hashes of all bytes count only with equal hashes of the anchors
+    both = F.struct("anchor", "whole").alias("both")
+    covered = saved(join_lookup(found.select("key", "first", "last", both), alike.where("n > 1").select(both, F.lit(True).alias("again")),
+                                "both", F.struct("key", "first"), "inner")
+                    .select("key", "first", (F.col("last") + length).alias("end")), "covered")
 
-    # stretches that share an anchor but differ: one of each kind has its windows compared singly
+    # stretches that share an anchor but differ: one of each kind is looked at more closely
     several = alike.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    unsure = (alike.join(several, "anchor", "left_semi").groupBy(F.col("one.key").alias("key"))
-              .agg(F.collect_list(F.struct(F.col("one.first").alias("first"), F.col("one.last").alias("last"),
-                                           (F.col("n") == 1).alias("open"))).alias("parts")))
+    unsure = saved(alike.join(several, "anchor", "left_semi").groupBy(F.col("one.key").alias("key"))
+                   .agg(F.collect_list(F.struct(F.col("one.first").alias("first"), F.col("one.last").alias("last"),
+                                                (F.col("n") == 1).alias("open"))).alias("parts")), "unsure")
+    discard(found, alike)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, data, parts in zip(*(batch.column(c).to_pylist() for c in ("key", "data", "parts"))):
-                for part in parts:
-                    hashes = Hashes(data[part["first"]:part["last"] + length])
-                    at = np.arange(part["last"] - part["first"] + 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes.of(at, at + length).view(np.int64)), pa.array(np.full(len(at), key)),
-                         pa.array(at + part["first"]), pa.array(np.full(len(at), part["open"]))], ["window", "key", "first", "open"])
+                first, last, open_ = ([part[name] for part in parts] for name in ("first", "last", "open"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key] * len(parts), pa.int64()), pa.array(first, pa.int64()), pa.array(open_, pa.bool_()),
+                     pa.array([data[a:b + length] for a, b in zip(first, last)], pa.binary())], ["key", "first", "open", "bytes"])
 
-    single = saved(rows.select("key", "data").dropDuplicates(["key"]).join(unsure, "key")
+    clips = saved(rows.select("key", "data").dropDuplicates(["key"]).join(unsure, "key")
+                  .mapInArrow(clip, "key long, first long, open boolean, bytes binary"), "clips")
+
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, first, data in zip(*(batch.column(c).to_pylist() for c in ("key", "first", "bytes"))):
+                begin, end, core = common_cores(data, length, run)
+                yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), pa.array(np.full(len(begin), key)),
+                                                  pa.array(np.full(len(begin), first)), pa.array(begin), pa.array(end)],
+                                                 ["core", "key", "first", "begin", "end"])
+
+    blocks = saved(clips.select("key", "first", "bytes").mapInArrow(cores, "core long, key long, first long, begin long, end long"), "cores")
+    shared = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core", F.lit(True).alias("again"))
+    open_blocks = (join_lookup(blocks, shared, "core", F.struct("key", "first", "begin"), "inner").groupBy("key", "first")
+                   .agg(F.collect_list(F.struct("begin", "end")).alias("blocks")))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, first, open_, data, asked in zip(*(batch.column(c).to_pylist() for c in ("key", "first", "open", "bytes", "blocks"))):
+                hashes = Hashes(data)
+                at = np.concatenate([np.arange(block["begin"], block["end"]) for block in asked])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.of(at, at + length).view(np.int64)), pa.array(np.full(len(at), key)),
+                     pa.array(at + first), pa.array(np.full(len(at), open_))], ["window", "key", "first", "open"])
+
+    single = saved(clips.join(open_blocks, ["key", "first"])
                    .mapInArrow(windows, "window long, key long, first long, open boolean"), "windows")
+    discard(unsure, clips, blocks)
     twice = single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window", F.lit(True).alias("again"))
     more = (join_lookup(single.where("open"), twice, "window", F.struct("key", "first"), "inner")
             .select("key", "first", (F.col("first") + length).alias("end")))
-    spans = covered.unionByName(more).groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    spans = saved(covered.unionByName(more).groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans")), "spans")
+    discard(covered, single)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
