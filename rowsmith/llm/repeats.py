@@ -9,6 +9,7 @@ common anchor; only where stretches with equal anchors differ are single windows
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,11 @@ LENGTH, RUN = 200, 64
 BLOCK = 16
 #: Longer texts are read in parts that overlap by a window.
 PART = 1 << 22
+SHORT = 1 << 15
+#: Hashes are compared by these bits when anchors are chosen; the others can hold a place in a part.
+HIGH = np.uint64(2 ** 64 - 2 ** 23)
+#: Clips of text that are hashed together.
+TOGETHER = 1_000
 
 _RNG = np.random.default_rng(5)
 _BYTES = _RNG.integers(0, 2 ** 64, 256, dtype=np.uint64)
@@ -30,15 +36,26 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 
 
+def powers_of(base: int, n: int) -> np.ndarray:
+    """The powers 0 to ``n`` of ``base``; those for short texts are worked out once."""
+    if n < SHORT:
+        return short_powers(base)[:n + 1]
+    series = np.full(n + 1, base, np.uint64)
+    series[0] = 1
+    return np.cumprod(series, out=series)
+
+
+@lru_cache(maxsize=2)
+def short_powers(base: int) -> np.ndarray:
+    return powers_of(base, SHORT)
+
+
 class Hashes:
     """Hashes of any stretches of ``data``, from sums of its bytes' numbers times powers of a base."""
 
     def __init__(self, data: bytes):
         n = len(data)
-        powers, self.inverse = np.full(n + 1, _BASE, np.uint64), np.full(n + 1, _INVERSE, np.uint64)
-        for series in (powers, self.inverse):
-            series[0] = 1
-            np.cumprod(series, out=series)
+        powers, self.inverse = powers_of(_BASE, n), powers_of(_INVERSE, n)
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTES[np.frombuffer(data, np.uint8)] * powers[:n], out=self.sums[1:])
 
@@ -52,7 +69,7 @@ def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` values, the place of its first smallest one."""
     n = len(values) - width + 1
     # places fit the low bits, so the smallest number is the first of the smallest values
-    keyed = (values & np.uint64(2 ** 64 - 2 ** 23)) | np.arange(len(values), dtype=np.uint64)
+    keyed = (values & HIGH) | np.arange(len(values), dtype=np.uint64)
     blocks = np.full(-(-len(keyed) // width) * width, np.uint64(2 ** 64 - 1))
     blocks[:len(keyed)] = keyed
     blocks = blocks.reshape(-1, width)
@@ -73,22 +90,35 @@ def stretches(data: bytes, length: int, run: int) -> Iterator[tuple[int, np.ndar
         yield begin, first, last, hashes.of(at, at + run), hashes.of(first, last + length)
 
 
-def common_cores(data: bytes, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Blocks of a stretch's windows, by their distance from the anchor, and what a block's windows share.
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, TOGETHER):
+            yield batch.slice(begin, TOGETHER)
+
+
+def joined(clips: list[bytes]) -> tuple[Hashes, np.ndarray, np.ndarray]:
+    """Hashes over all clips laid end to end, where each begins, and its size."""
+    sizes = np.array(list(map(len, clips)), np.int64)
+    return Hashes(b"".join(clips)), np.cumsum(sizes) - sizes, sizes
 
-    ``data`` holds the windows of one stretch. Returns each block's first window, the one after its
-    last, and the hash of the bytes that all windows of such a block have in common, whether or
-    not the stretch holds them all. Equal windows have equal anchors at equal distances, so a
-    window can only recur if its block's core does.
+
+def common_cores(clips: list[bytes], length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of stretches' windows, by their distance from the anchor, and what a block's windows share.
+
+    Each clip holds the windows of one stretch. Returns each block's clip, its first window, the one
+    after its last, and the hash of the bytes that all windows of such a block have in common,
+    whether or not the stretch holds them all. Equal windows have equal anchors at equal
+    distances, so a window can only recur if its block's core does.
     """
-    hashes, places = Hashes(data), np.arange(len(data) - run + 1)
-    anchor = int(first_smallest(hashes.of(places, places + run), length - run + 1)[0])
+    hashes, offset, sizes = joined(clips)
+    places = offset[:, None] + np.arange(length - run + 1)
+    anchor = (hashes.of(places, places + run) & HIGH).argmin(axis=1)[:, None]
     back = np.arange(0, length - run + 1, BLOCK)  # the least distance of each block's windows
-    least = anchor - np.minimum(back + BLOCK - 1, length - run)
-    most = anchor - back
-    begin, end = np.maximum(least, 0), np.minimum(most + 1, len(data) - length + 1)
-    some = begin < end
-    return begin[some], end[some], hashes.of(np.maximum(most[some], 0), np.minimum(least[some] + length, len(data)))
+    least, most = anchor - np.minimum(back + BLOCK - 1, length - run), anchor - back
+    begin, end = np.maximum(least, 0), np.minimum(most + 1, (sizes - length + 1)[:, None])
+    some = np.nonzero(begin < end)
+    at = offset[some[0]]
+    return some[0], begin[some], end[some], hashes.of(at + most[some], at + least[some] + length)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
@@ -140,12 +170,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   .mapInArrow(clip, "key long, first long, open boolean, bytes binary"), "clips")
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, first, data in zip(*(batch.column(c).to_pylist() for c in ("key", "first", "bytes"))):
-                begin, end, core = common_cores(data, length, run)
-                yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), pa.array(np.full(len(begin), key)),
-                                                  pa.array(np.full(len(begin), first)), pa.array(begin), pa.array(end)],
-                                                 ["core", "key", "first", "begin", "end"])
+        for some in small_batches(batches):
+            clip, begin, end, core = common_cores(some.column("bytes").to_pylist(), length, run)
+            clip = pa.array(clip)
+            yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), some.column("key").take(clip),
+                                              some.column("first").take(clip), pa.array(begin), pa.array(end)],
+                                             ["core", "key", "first", "begin", "end"])
 
     blocks = saved(clips.select("key", "first", "bytes").mapInArrow(cores, "core long, key long, first long, begin long, end long"), "cores")
     shared = blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core", F.lit(True).alias("again"))
@@ -153,13 +183,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    .agg(F.collect_list(F.struct("begin", "end")).alias("blocks")))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, first, open_, data, asked in zip(*(batch.column(c).to_pylist() for c in ("key", "first", "open", "bytes", "blocks"))):
-                hashes = Hashes(data)
-                at = np.concatenate([np.arange(block["begin"], block["end"]) for block in asked])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.of(at, at + length).view(np.int64)), pa.array(np.full(len(at), key)),
-                     pa.array(at + first), pa.array(np.full(len(at), open_))], ["window", "key", "first", "open"])
+        for some in small_batches(batches):
+            hashes, offset, _ = joined(some.column("bytes").to_pylist())
+            places = [np.concatenate([np.arange(block["begin"], block["end"]) for block in blocks])
+                      for blocks in some.column("blocks").to_pylist()]
+            clip, place = np.repeat(np.arange(len(places)), list(map(len, places))), np.concatenate(places)
+            at, clip = offset[clip] + place, pa.array(clip)
+            first = some.column("first").take(clip).to_numpy() + place
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.of(at, at + length).view(np.int64)), some.column("key").take(clip),
+                                              pa.array(first), some.column("open").take(clip)], ["window", "key", "first", "open"])
 
     single = saved(clips.join(open_blocks, ["key", "first"])
                    .mapInArrow(windows, "window long, key long, first long, open boolean"), "windows")
