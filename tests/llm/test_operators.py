@@ -222,19 +222,50 @@ def test_header_that_does_not_fit_its_payload_is_noticed(spark, scratch):
         warc.read_records(spark, path).collect()
 
 
+def linked_by_brute_force(vectors):
+    """Link counts and smallest linked places of all ``vectors``."""
+    unit = np.array(vectors, np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    least, before = np.arange(len(unit)), None
+    while before is None or (least != before).any():
+        before, least = least, np.where(near, least, len(unit)).min(axis=1)
+    return near.sum(axis=1) - 1, least
+
+
 def test_embedding_links_match_brute_force(spark):
     centres = RNG.normal(size=(40, 16))
     vectors = [(centres[i % 40] + RNG.normal(0, 0.13, 16)).astype(np.float32).tolist() for i in range(400)]
-    odd = [vectors[0], None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16]
-    table = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<float>")
-    unit = np.array(vectors + odd[:1], np.float64)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    expected = [*((unit @ unit.T >= 0.9).sum(axis=1) - 1), 0, 0, 0, 0, 0]
+    odd = [vectors[0], None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], [1.0, 2.1]]
+    table = spark.createDataFrame([(i, v, "x") for i, v in enumerate(vectors + odd)],
+                                  "vec_id long, embedding array<float>, content string")
+    counts, least = linked_by_brute_force(vectors + odd[:1])
     found = embeddings.link_embeddings(table).toPandas().sort_values("vec_id")
-    assert (found["n_links"] <= expected).all() and found["n_links"].sum() >= 0.99 * sum(expected)
+    assert found["n_links"].tolist() == [*counts, 0, 0, 0, 0, 0, 1, 1]
+    assert found["component_id"].tolist() == [*least, *range(401, 407), 406]
     assert (found["kept"] == (found["vec_id"] == found["component_id"])).all()
 
 
+def test_large_leaves_are_split_until_they_are_small(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    monkeypatch.setattr(embeddings, "BLOCK", 40)
+    base = rng.normal(size=(2_000, 24))
+    near = base[:1_000] + rng.normal(0, 0.35, (1_000, 24))
+    close = base[0] + rng.normal(0, 0.1, (150, 24))  # too dense to split
+    vectors = np.concatenate([base, near, close]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    packed = table.selectExpr("cast(vec_id as string) content", "24 dims", "1L copies", "embedding").toPandas()
+    packed["packed"] = packed.pop("embedding").map(lambda v: np.asarray(v, "<f4").tobytes())
+    rows = spark.createDataFrame(packed, "content string, dims int, copies long, packed binary")
+    placed = embeddings.placed_vectors(rows, "<f4", 0.9, leaf=25, sample=100, leaf_sample=100)
+    sizes = placed.select(F.explode("nodes").alias("node")).groupBy("node").count().toPandas()["count"]
+    print(sizes.describe(), len(sizes))
+    assert sizes.quantile(0.9) <= 100 and placed.count() == len(vectors)
+    links = embeddings.near_links(placed, "<f4", 0.9).groupBy("content").agg(F.sum("linked").alias("n")).collect()
+    counts, _ = linked_by_brute_force(vectors)
+    assert all(r.n <= counts[int(r.content)] for r in links) and sum(r.n for r in links) >= 0.995 * counts.sum()
+
+
 def test_url_rules_and_classifier(spark):
     # made-up urls
     urls = [("https://{}{}.example/{}".format(sub, name, i), int(name == "cheap-pills"))
@@ -274,3 +305,7 @@ def test_without_labels_no_text_is_rejected(spark, docs):
     fingerprints.edited_likeness, lambda d: packing.pack(d, packing.read_vocabulary())])
 def test_empty_tables_give_no_rows(spark, work):
     assert work(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_no_embeddings_give_no_rows(spark):
+    assert embeddings.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
