@@ -78,8 +78,10 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected links (``a``, ``b``): rows (``node``, ``component``).
 
     ``component`` is the smallest node reachable. In each step every node points to the
-    neighbour (or itself) that a fresh random order puts first, and the graph is contracted
-    along these pointers, which about halves it even where it is one long chain. The pointers
+    neighbour (or itself) that comes first, and the graph is contracted along these pointers.
+    The first step goes by the nodes' own order, which settles links that lead to the smallest
+    node of a group. Later ones go by fresh random orders, which about halve the graph even
+    where it is one long chain. The pointers
     are composed from the last step back to the first. Everything stays in Spark tables.
     Nodes without links do not appear.
     """
@@ -91,7 +93,8 @@ def components(links: DataFrame) -> DataFrame:
 
     left = tidy(links, "a", "b")
     while not left.isEmpty():
-        rank = lambda name: F.struct(F.xxhash64(F.col(name), F.lit(len(steps))), F.col(name).alias("node"))
+        order = lambda name: F.xxhash64(F.col(name), F.lit(len(steps))) if steps else F.lit(0)
+        rank = lambda name: F.struct(order(name).alias("order"), F.col(name).alias("node"))
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         pointers = saved(both.groupBy(F.col("a").alias("node")).agg(F.min(rank("b")).alias("_first"))
                          .select("node", F.least("_first", rank("node"))["node"].alias("component")), "components")

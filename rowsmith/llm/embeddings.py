@@ -274,7 +274,7 @@ def near_links(placed: DataFrame, dtype: str, min_cosine: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([content.take(pa.array(some)), content.take(pa.array(root[some])),
                                                   pa.array(linked[some])], ["content", "root", "linked"])
 
-    return (dealt.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
+    return (dealt.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high", "content")
             .mapInArrow(compare, "content string, root string, linked long"))
 
 

@@ -176,7 +176,7 @@ def verified(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
                                                   pa.array(linked[some])], ["content", "root", "linked"])
 
     return (dealt.join(texts.select("content", "copies", "nodes"), "content").join(sets, "content")
-            .repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
+            .repartition("node", "low", "high").sortWithinPartitions("node", "low", "high", "content")
             .mapInArrow(compare, "content long, root long, linked long"))
 
 
