@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from rowsmith.session import hadoop_path, new_work_path
 
 
+#: The folders that ``saved`` wrote in this process, by their last names, which are unique.
+_written: dict[str, str] = {}
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
@@ -21,14 +25,18 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     fs, p = hadoop_path(spark, path)
     fs.deleteOnExit(p)
+    _written[p.getName()] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
 def discard(*tables: DataFrame) -> None:
-    """Delete the folders of tables that ``saved`` wrote, once nothing will read them again."""
+    """Delete the folders of tables that ``saved`` wrote, once nothing will read them again.
+
+    Files from anywhere else stay, whatever tables are given.
+    """
     for table in tables:
-        for file in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
-            fs, folder = hadoop_path(table.sparkSession, file)
+        for name in {file.split("/")[-2] for file in table.inputFiles()} & _written.keys():
+            fs, folder = hadoop_path(table.sparkSession, _written.pop(name))
             fs.delete(folder, True)
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from rowsmith.llm import (embeddings, fingerprints, lines, mixing, near_text, packing, quality,
                           repeats, url_filter, warc)
-from rowsmith.llm.common import components
+from rowsmith.llm.common import components, discard, saved
 
 RNG = np.random.default_rng(3)
 VOCABULARY = [f"{a}{b}" for a in ("ka", "lo", "mi", "tu", "re") for b in ("n", "st", "ra", "ble", "o", "x")]
@@ -39,6 +39,15 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, Score string").repartition(3)
 
 
+def test_only_own_tables_are_deleted(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/given")
+    given, own = spark.read.parquet(f"{scratch}/given"), saved(spark.range(3), "own")
+    folder = own.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    assert os.path.isdir(folder)
+    discard(given, own, own.limit(0))
+    assert given.count() == 3 and not os.path.exists(folder)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 90), (90, 90)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components(links).collect()}
