@@ -2,8 +2,8 @@
 
 Re-delivered payments may arrive any time later, so there is no watermark:
 ``dropDuplicates("payment_id")`` keeps every seen id in the streaming state
-store (checkpointed with the query; use the RocksDB state store for large
-state). The per-day aggregate runs in update mode and each micro-batch's
+store, checkpointed with the query. It is RocksDB, which keeps the ids on the
+executors' disks instead of their heaps. The per-day aggregate runs in update mode and each micro-batch's
 changed days are upserted into the daily table, the newest batch winning,
 which makes a re-run batch harmless.
 """
@@ -19,6 +19,8 @@ from rowsmith.sources import schemas
 from rowsmith.sources.sinks import is_keyed_table, read_keyed, upsert_latest
 from rowsmith.sources.tables import stream_source
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DAILY_SCHEMA = "payment_day date, payment_count bigint, revenue decimal(22,2)"
 
 
@@ -42,6 +44,11 @@ def daily_revenue(payments: DataFrame) -> DataFrame:
 
 def start_daily_revenue_stream(spark: SparkSession, feed: DataFrame, table_path: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the daily table up to date.
+
+    A query takes its state store from the session as it starts, and a restarted one from its
+    checkpoint; the session's own setting is put back.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         versioned = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         upsert_latest(spark, versioned, table_path, "payment_day", "_batch")
@@ -49,7 +56,12 @@ def start_daily_revenue_stream(spark: SparkSession, feed: DataFrame, table_path:
     writer = (daily_revenue(feed).writeStream.outputMode("update")
               .foreachBatch(apply).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_daily_revenue(spark: SparkSession, table_path: str) -> DataFrame:

@@ -7,9 +7,9 @@ ends up as if every batch were applied once.
 
 Open rentals per store are kept incrementally: for the rentals a batch
 touches, their state before and after the batch is compared and the change
-per store is added to the previous version of a small per-store table, which
-is written under ``batch=<id>`` *before* the state is merged. A re-run batch
-finds its version already written and skips it, so no change is counted twice.
+per store is added to a small table of totals *before* the state is merged. A
+re-run batch finds itself in the totals and skips them, so no change is
+counted twice.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.relational import latest_versions
 from rowsmith.plans.rental_state import RENTAL_COLUMNS, merge_rental_feed
-from rowsmith.session import new_work_path, path_exists
+from rowsmith.session import new_work_path
 from rowsmith.sources import schemas
 from rowsmith.sources.tables import Tables, stream_source
 from rowsmith.sources.sinks import is_keyed_table, read_keyed
+from rowsmith.streaming.totals import add_changes, holds_batch, read_totals
 
 STORE_COUNTS_SCHEMA = "store_id int, open_rentals bigint, rentals bigint"
 
@@ -48,28 +49,14 @@ def _store_contrib(rows: DataFrame, inventory: DataFrame) -> DataFrame:
                      F.count(F.lit(1)).alias("rentals")))
 
 
-def latest_totals(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """The totals written by the newest batch (optionally one older than batch ``before``)."""
-    empty = spark.createDataFrame([], schema)
-    if not path_exists(spark, path):
-        return empty
-    versions = spark.read.parquet(path)
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
-    newest = versions.agg(F.max("batch")).first()[0]
-    return empty if newest is None else versions.where(F.col("batch") == newest).select(*empty.columns)
-
-
-def latest_store_counts(spark: SparkSession, counts_path: str,
-                        before: int | None = None) -> DataFrame:
-    """Open and all rentals per store after the newest batch (optionally one older than ``before``)."""
-    return latest_totals(spark, counts_path, STORE_COUNTS_SCHEMA, before)
+def latest_store_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Open and all rentals per store after the newest batch."""
+    return read_totals(spark, counts_path, STORE_COUNTS_SCHEMA).where("rentals > 0")
 
 
 def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str,
                          counts_path: str, inventory: DataFrame, batch_id: int) -> None:
-    version = f"{counts_path}/batch={batch_id}"
-    if path_exists(spark, f"{version}/_SUCCESS"):
+    if holds_batch(spark, counts_path, batch_id):
         return
     cols = RENTAL_COLUMNS
     if is_keyed_table(spark, state_path):
@@ -78,19 +65,9 @@ def _update_store_counts(spark: SparkSession, latest: DataFrame, state_path: str
         old = spark.createDataFrame([], latest.select(*cols).schema)
     new = latest_versions(old.unionByName(latest.select(*cols)), "rental_id", "last_update")
     before = _store_contrib(old, inventory).select(
-        "store_id", F.col("open_rentals").alias("_o0"), F.col("rentals").alias("_r0"))
-    after = _store_contrib(new, inventory).select(
-        "store_id", F.col("open_rentals").alias("_o1"), F.col("rentals").alias("_r1"))
-    prev = latest_store_counts(spark, counts_path, before=batch_id)
-    z = F.lit(0)
-    merged = (prev.join(before, "store_id", "full").join(after, "store_id", "full")
-              .select("store_id",
-                      (F.coalesce("open_rentals", z) - F.coalesce("_o0", z)
-                       + F.coalesce("_o1", z)).cast("bigint").alias("open_rentals"),
-                      (F.coalesce("rentals", z) - F.coalesce("_r0", z)
-                       + F.coalesce("_r1", z)).cast("bigint").alias("rentals"))
-              .where(F.col("rentals") > 0))
-    merged.coalesce(1).write.mode("overwrite").parquet(version)
+        "store_id", (-F.col("open_rentals")).alias("open_rentals"), (-F.col("rentals")).alias("rentals"))
+    changes = before.unionByName(_store_contrib(new, inventory))
+    add_changes(spark, changes, counts_path, STORE_COUNTS_SCHEMA, batch_id)
 
 
 def start_rental_feed_stream(spark: SparkSession, feed: DataFrame, state_path: str,

@@ -6,9 +6,9 @@ payments of its rentals away from the stores they counted for, and adds them, wi
 payments, where the newest versions lead: a payment that comes before its rental waits under no
 store, and one whose rental moves to another copy moves along.
 
-The new totals are written under ``batch=<id>`` before the two tables are merged, as both merges
-change nothing when they are repeated. A batch that runs again after a stop finds its totals and
-only repeats the merges, so nothing is lost or counted twice.
+The new totals are published before the two tables are merged, as both merges change nothing when
+they are repeated. A batch that runs again after a stop finds itself in the totals and only repeats
+the merges, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.relational import distinct_by_key, latest_versions
 from rowsmith.plans.rental_model import MONEY_OUT, MONEY_SUM
-from rowsmith.session import new_work_path, path_exists
+from rowsmith.session import new_work_path
 from rowsmith.sources.sinks import insert_new_keys, is_keyed_table, read_keyed, upsert_latest
 from rowsmith.sources.tables import Tables, stream_source
 from rowsmith.streaming.payments import read_payment_stream
-from rowsmith.streaming.rental_feed import latest_totals, read_rental_stream
+from rowsmith.streaming.rental_feed import read_rental_stream
+from rowsmith.streaming.totals import add_changes, holds_batch, read_totals
 
 PAYMENT = ["payment_id", "rental_id", "amount"]
 RENTAL = ["rental_id", "inventory_id", "last_update"]
@@ -49,7 +50,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inventory:
     """Bring the totals and both tables under ``work`` up to date with one micro-batch."""
     tables = {"payments": batch.where("payment_id is not null").select(*PAYMENT),
               "rentals": batch.where("payment_id is null").select(*RENTAL)}
-    if not path_exists(spark, f"{work}/revenue/batch={batch_id}/_SUCCESS"):
+    if not holds_batch(spark, f"{work}/revenue", batch_id):
         paid, moved = distinct_by_key(tables["payments"], "payment_id"), latest_versions(tables["rentals"], "rental_id", "last_update")
         held = {name: read_keyed(spark, f"{work}/{name}") if is_keyed_table(spark, f"{work}/{name}") else rows.limit(0)
                 for name, rows in tables.items()}
@@ -61,10 +62,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, inventory:
         less = revenue_by_store(again, before, inventory).select(
             "store_id", (-F.col("payments")).alias("payments"), (-F.col("revenue")).alias("revenue"))
         more = revenue_by_store(again.unionByName(paid), after, inventory)
-        totals = (latest_totals(spark, f"{work}/revenue", REVENUE_SCHEMA, before=batch_id).unionByName(less).unionByName(more)
-                  .groupBy("store_id").agg(F.sum("payments").alias("payments"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
-                  .where("payments > 0"))
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{work}/revenue/batch={batch_id}")
+        add_changes(spark, less.unionByName(more), f"{work}/revenue", REVENUE_SCHEMA, batch_id)
     insert_new_keys(spark, tables["payments"], f"{work}/payments", "payment_id")
     upsert_latest(spark, tables["rentals"], f"{work}/rentals", "rental_id", "last_update")
 
@@ -87,7 +85,8 @@ def start_store_revenue_stream(spark: SparkSession, payments: DataFrame, rentals
 
 def read_store_revenue(spark: SparkSession, work: str) -> DataFrame:
     """Payments and revenue per store after the newest batch."""
-    return latest_totals(spark, f"{work}/revenue", REVENUE_SCHEMA).withColumn("revenue", F.col("revenue").cast(MONEY_OUT))
+    return (read_totals(spark, f"{work}/revenue", REVENUE_SCHEMA).where("payments > 0")
+            .withColumn("revenue", F.col("revenue").cast(MONEY_OUT)))
 
 
 def payment_stream_revenue_by_store(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
