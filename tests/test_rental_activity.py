@@ -96,6 +96,28 @@ def test_recommendations_follow_taste(spark):
     assert got == {**{c: c % 2 * 100 + c // 2 % 10 for c in range(40)}, 99: 5}
 
 
+def test_recommendations_are_the_same_for_customers_scored_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("id % 90 as customer_id", "id * id % 97 as film_id",
+                                        "timestamp_ntz'2024-01-01 00:00:00' as since").distinct().cache()
+    similar = recommendations.similar_films(rows).cache()
+    usual = recommendations.recommend(rows, similar, 5)
+    assert usual.count() > 0
+    for large in (0, 20, 45):
+        got = recommendations.recommend(rows, similar, 5, large=large)
+        assert got.exceptAll(usual).isEmpty() and usual.exceptAll(got).isEmpty()
+
+
+def test_films_travel_to_customers_in_packed_rows(spark, monkeypatch):
+    # with a task for few rentals, each step gets more partitions than the session's four
+    monkeypatch.setattr(recommendations, "RENTALS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id % 50 as customer_id", "id div 10 as film_id",
+                                        "timestamp_ntz'2024-01-01 00:00:00' as since").cache()
+    similar = recommendations.similar_films(rows).cache()
+    assert similar.count() > 1000 and similar.rdd.getNumPartitions() == 10
+    plan = recommendations.recommend(rows, similar, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id" in plan and ", 10), REPARTITION_BY_NUM" in plan
+
+
 def test_one_large_customer_links_films_in_proportion(spark):
     rows = spark.range(3000).selectExpr("1L as customer_id", "id as film_id", "timestamp_ntz'2024-01-01 00:00:00' as since")
     similar = recommendations.similar_films(rows, reach=4, neighbours=100)
