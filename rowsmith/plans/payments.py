@@ -17,6 +17,7 @@ from rowsmith.plans.rental_model import (
     MONEY_SUM,
     current_rentals,
     payments_per_rental,
+    rental_partitions,
     unique_payments,
 )
 from rowsmith.session import new_work_path
@@ -50,8 +51,10 @@ def payment_rental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rental id known to the feed or named by a payment, with whether
     the rental exists, how many payments name it and their exact sum."""
     t = Tables(spark, data_dir)
-    rentals = t.rental.select("rental_id").distinct().withColumn("has_rental", F.lit(True))
-    paid = payments_per_rental(t).select(
+    parts = rental_partitions(t)
+    rentals = (t.rental.select("rental_id").repartition(parts, "rental_id").distinct()
+               .withColumn("has_rental", F.lit(True)))
+    paid = payments_per_rental(t, parts).select(
         "rental_id", F.col("payments").alias("payment_count"),
         F.col("amount").cast(MONEY_OUT).alias("paid_amount"))
     both = rentals.join(paid, "rental_id", "full")

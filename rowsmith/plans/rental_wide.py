@@ -12,6 +12,7 @@ from rowsmith.plans.rental_model import (
     current_rentals,
     customer_cities,
     payments_per_rental,
+    rental_partitions,
 )
 from rowsmith.plans.rental_state import CURRENT_STATE_SQL
 from rowsmith.session import new_work_path
@@ -29,8 +30,9 @@ def wide_rentals(t: Tables) -> DataFrame:
     names = category_links(t).groupBy("film_id").agg(F.sort_array(F.collect_list("category_name")).alias("names"))
     films = t.film.select("film_id", "title").join(names, "film_id", "left")
     copies = t.inventory.select("inventory_id", "store_id", "film_id").join(films, "film_id", "left")
-    rentals = current_rentals(t, ["rental_id", "rental_date", "return_date", "customer_id", "inventory_id"])
-    return (rentals.join(payments_per_rental(t), "rental_id", "left")
+    parts = rental_partitions(t)
+    rentals = current_rentals(t, ["rental_id", "rental_date", "return_date", "customer_id", "inventory_id"], parts)
+    return (rentals.join(payments_per_rental(t, parts), "rental_id", "left")
             .join(copies, "inventory_id", "left")
             .join(customer_cities(t), "customer_id", "left")
             .select("rental_id", "rental_date", "return_date", hours_between("rental_date", "return_date").alias("hours"),

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from rowsmith.plans import rental
+from rowsmith.operators.relational import partitions_for
+from rowsmith.plans import rental, rental_model
 from rowsmith.sources.schemas import PAYMENT, RENTAL
 from rowsmith.sources.tables import Tables
 
@@ -128,3 +129,11 @@ def test_top_actors_namesakes_stay_apart(spark, shop):
     counts = {r.actor_id: r.rental_count for r in rental.actor_rental_counts(spark, shop).collect()}
     assert counts == {1: 3, 2: 1, 3: 1}
     assert got == [("ANN", "LEE", 3), ("ANN", "LEE", 1)]
+
+
+def test_partitions_grow_with_the_rows(spark, shop, monkeypatch):
+    assert [partitions_for(spark.range(n), 100) for n in (0, 100, 1001)] == [1, 1, 11]
+    monkeypatch.setattr(rental_model, "partitions_for", lambda df: 9)
+    plan = rental.category_monthly_revenue(spark, shop)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(rental_id" in line]
+    assert len(dealt) == 2 and all(", 9)" in line for line in dealt)
