@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsmith.operators.relational import distinct_by_key
+from rowsmith.operators.relational import distinct_by_key, partitions_for
 from rowsmith.session import new_work_path
 from rowsmith.sources.sinks import is_keyed_table, manifest_number, read_keyed, upsert_latest
 from rowsmith.sources.tables import Tables
@@ -24,15 +24,18 @@ def merge_rental_history(spark: SparkSession, feed: DataFrame, table_path: str)
 
     Only new versions, and those whose period they shorten, are written. Batches may come in any
     order, overlap or be applied again; stopped at any point, a merge can simply be run again.
+    Rentals are dealt out once, into as many partitions as the batch needs.
     """
-    arrived = distinct_by_key(feed.select(*FACTS, F.col("last_update").alias("valid_from")), VERSION)
+    parts = partitions_for(feed)
+    arrived = distinct_by_key(feed.select(*FACTS, F.col("last_update").alias("valid_from"))
+                              .repartition(parts, "rental_id"), VERSION)
     known = arrived.select("*", F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("_new"))
     if is_keyed_table(spark, table_path):
         touched = arrived.select("rental_id").distinct()
         held = (read_keyed(spark, table_path).select(*HISTORY_COLUMNS, F.lit(False).alias("_new"))
                 .join(touched, "rental_id", "left_semi"))
         arrived_only = known.join(held.select(*VERSION), VERSION, "left_anti")
-        known = held.unionByName(arrived_only)
+        known = held.unionByName(arrived_only).repartition(parts, "rental_id")
     following = F.lead("valid_from").over(Window.partitionBy("rental_id").orderBy("valid_from"))
     changed = (known.withColumn("_until", following)
                .where(F.col("_new") | ~F.col("valid_to").eqNullSafe(F.col("_until")))

@@ -141,3 +141,13 @@ def test_history_is_the_same_for_any_batches(spark, scratch):
     current = rental_state.rental_current_state(spark, d).withColumnRenamed("last_update", "valid_from")
     newest = got.where(F.col("valid_to").isNull()).drop("valid_to")
     assert newest.exceptAll(current.select(*newest.columns)).isEmpty() and newest.count() == current.count()
+
+
+def test_merged_parts_are_read_in_as_many_partitions_as_their_rows_need(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "history")
+    rental_history.merge_rental_history(spark, versions(spark, *[(r, 1, 10) for r in range(50)]), path)
+    rental_history.merge_rental_history(spark, versions(spark, (1, 5, 20)), path)
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 10)
+    history = rental_history.read_rental_history(spark, path)
+    assert ", 6), REPARTITION_BY_NUM" in history._jdf.queryExecution().executedPlan().toString()
+    assert history.count() == 51
