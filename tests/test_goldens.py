@@ -1,6 +1,7 @@
 """The worked examples: small inputs built here with their stated answers."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from rowsmith.operators.matrices import (
 from rowsmith.operators.relational import keep_first
 from rowsmith.operators.sequences import with_previous, with_runs, zero_first_max
 from rowsmith.operators.statistics import exact_quantiles
-from rowsmith.plans import distribution, series
+from rowsmith.plans import arrays, distribution, series
 
 
 def series_df(spark, values, sid=1):
@@ -139,6 +140,30 @@ def test_pairwise_distances(spark):
             assert got[(i, j)] == pytest.approx(math.sqrt(want[i][j]), abs=1e-12)
 
 
+@pytest.mark.parametrize("block_size", [2, 3, 50, 100])
+def test_distances_within_one_set_are_those_of_the_set_against_itself(spark, block_size):
+    vecs = [[float(k % 7), k / 3] for k in range(40)] + [None, [1.0, None]]
+    x = spark.createDataFrame(list(enumerate(vecs)), "id long, vec array<double>")
+    within = sorted(blocked_pairwise_distances(x, block_size=block_size).collect(), key=lambda r: (r.i, r.j))
+    assert [(r.i, r.j) for r in within] == [(i, j) for i in range(42) for j in range(42)]
+    against = blocked_pairwise_distances(x, x, block_size=block_size).collect()
+    assert within == sorted(against, key=lambda r: (r.i, r.j))
+    assert sum(r.distance is None for r in within) == 42 * 42 - 40 * 40
+
+
+def test_both_orders_of_a_pair_share_their_room_in_a_file(spark, tmp_path):
+    n, rng = 2000, random.Random(5)
+    rows = [(k, [rng.random() for _ in range(3)]) for k in range(n)]
+    (tmp_path / "tables").mkdir()
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(
+        str(tmp_path / "tables" / "embeddings.parquet"))
+    out = tmp_path / "out"
+    arrays.pairwise_distances(spark, str(tmp_path / "tables")).write.option("compression", "snappy").parquet(str(out))
+    assert spark.read.parquet(str(out)).count() == n * n
+    # a distance has 8 bytes, and serves both orders of its pair
+    assert sum(p.stat().st_size for p in out.glob("*.parquet")) < 6.5 * n * n
+
+
 # Calorie tally of the distribution example: value -> count.
 CALORIES = {50: 3, 70: 2, 80: 1, 90: 7, 100: 17, 110: 29, 120: 10, 130: 2, 140: 3, 150: 2, 160: 1}
 
